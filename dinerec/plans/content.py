@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerec.functions.ratings import truncate_stars
 from dinerec.functions.tags import STOP_TAGS
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
@@ -43,7 +44,7 @@ class ContentModel:
     idf: DataFrame  # tag, df, idf over the tagged catalog
     tf: DataFrame  # business_id, tag, tf of tagged items
     candidate_ratings: DataFrame  # content ratings before the activity filter
-    ratings: DataFrame  # review_id, user_id, business_id, stars, bucket, is_train
+    ratings: DataFrame  # review_id, user_id, business_id, stars, is_train
     rated_items: DataFrame  # business_id, n_ratings
     vectors: DataFrame  # business_id, tag, weight of rated items
     items: DataFrame  # business_id, entries, item_norm (packed vectors)
@@ -70,11 +71,26 @@ class ContentModel:
         return indexing.index_items(self.catalog)
 
 
-def prepare_content_ratings(reviews: DataFrame, tagged: DataFrame, min_ratings: int = ratings.MIN_USER_RATINGS):
-    """Content ratings before and after the activity filter (the latter split)."""
-    rows = ratings.cast_ratings(ratings.restrict_to_catalog(ratings.usable_ratings(reviews), tagged))
-    active = ratings.split_ratings(ratings.keep_active_users(rows, min_ratings))
-    return rows, active
+def prepare_content_ratings(
+    reviews: DataFrame,
+    tagged: DataFrame,
+    min_ratings: int = ratings.MIN_USER_RATINGS,
+    train_flag: str | None = None,
+):
+    """Content ratings before and after the activity filter (the latter split).
+
+    The split is the hash of review_id unless ``train_flag`` names a boolean
+    column of ``reviews`` that already says which rows are for training.
+    """
+    usable = ratings.restrict_to_catalog(ratings.usable_ratings(reviews), tagged)
+    rows = usable.withColumn("stars", truncate_stars(F.col("stars")))
+    active = ratings.keep_active_users(rows, min_ratings)
+    if train_flag is None:
+        active = ratings.split_ratings(active)
+    else:
+        active = active.withColumn("is_train", F.col(train_flag).cast("boolean"))
+    keep = ["review_id", "user_id", "business_id", "stars"]
+    return rows.select(*keep), active.select(*keep, "is_train")
 
 
 def build_content_model(
@@ -86,6 +102,7 @@ def build_content_model(
     stop_tags: Sequence[str] = STOP_TAGS,
     min_ratings: int = ratings.MIN_USER_RATINGS,
     profile_rule: str = "zero_norm",
+    train_flag: str | None = None,
 ) -> ContentModel:
     """Declare the content model over a business table and a review table."""
     catalog = cat.select_catalog(items, city, min_reviews, category_text)
@@ -94,7 +111,7 @@ def build_content_model(
     tags = feat.item_tags(tagged)
     idf = feat.tag_idf(tags, tag_sets)
     tf = feat.item_tf(tagged)
-    candidate_ratings, content_ratings = prepare_content_ratings(reviews, tagged, min_ratings)
+    candidate_ratings, content_ratings = prepare_content_ratings(reviews, tagged, min_ratings, train_flag)
     rated = ratings.keep_rated_items(tagged, content_ratings)
     rated_tf = tf.join(rated.select("business_id"), "business_id", "left_semi")
     vectors = feat.item_tfidf(rated_tf, idf)
