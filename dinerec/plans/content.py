@@ -31,6 +31,7 @@ from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, profiles, ranking, ratings, scoring
 from dinerec.operators.metrics import regression_metrics
+from dinerec.session import materialize
 
 
 @dataclass
@@ -71,26 +72,30 @@ class ContentModel:
         return indexing.index_items(self.catalog)
 
 
-def prepare_content_ratings(
-    reviews: DataFrame,
-    tagged: DataFrame,
-    min_ratings: int = ratings.MIN_USER_RATINGS,
-    train_flag: str | None = None,
-):
-    """Content ratings before and after the activity filter (the latter split).
+def _cached(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def content_rows(reviews: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Usable reviews of tagged catalog items with stars truncated; other columns kept."""
+    usable = ratings.restrict_to_catalog(ratings.usable_ratings(reviews), tagged)
+    return usable.withColumn("stars", truncate_stars(F.col("stars")))
+
+
+def active_content_ratings(
+    rows: DataFrame, min_ratings: int = ratings.MIN_USER_RATINGS, train_flag: str | None = None
+) -> DataFrame:
+    """Rows of active users with ``is_train``.
 
     The split is the hash of review_id unless ``train_flag`` names a boolean
-    column of ``reviews`` that already says which rows are for training.
+    column of ``rows`` that already says which rows are for training.
     """
-    usable = ratings.restrict_to_catalog(ratings.usable_ratings(reviews), tagged)
-    rows = usable.withColumn("stars", truncate_stars(F.col("stars")))
     active = ratings.keep_active_users(rows, min_ratings)
     if train_flag is None:
         active = ratings.split_ratings(active)
     else:
         active = active.withColumn("is_train", F.col(train_flag).cast("boolean"))
-    keep = ["review_id", "user_id", "business_id", "stars"]
-    return rows.select(*keep), active.select(*keep, "is_train")
+    return active.select("review_id", "user_id", "business_id", "stars", "is_train")
 
 
 def build_content_model(
@@ -103,22 +108,35 @@ def build_content_model(
     min_ratings: int = ratings.MIN_USER_RATINGS,
     profile_rule: str = "zero_norm",
     train_flag: str | None = None,
+    materialize_tables: bool = False,
 ) -> ContentModel:
-    """Declare the content model over a business table and a review table."""
-    catalog = cat.select_catalog(items, city, min_reviews, category_text)
-    tag_sets = feat.item_tag_sets(catalog, stop_tags)
+    """Declare the content model over a business table and a review table.
+
+    With ``materialize_tables`` the review-derived rating rows are computed
+    once and checkpointed in the shared folder (the review feed is scanned
+    once per model, and the lineage is cut there), and the small tables that
+    scoring reads several times (catalog tags, vectors, profiles) are cached.
+    Cached partitions lost with an executor are recomputed from the
+    checkpoint, not from the raw feed.
+    """
+    keep = _cached if materialize_tables else (lambda df: df)
+    catalog = keep(cat.select_catalog(items, city, min_reviews, category_text))
+    tag_sets = keep(feat.item_tag_sets(catalog, stop_tags))
     tagged = feat.drop_untagged_items(tag_sets)
     tags = feat.item_tags(tagged)
-    idf = feat.tag_idf(tags, tag_sets)
+    idf = keep(feat.tag_idf(tags, tag_sets))
     tf = feat.item_tf(tagged)
-    candidate_ratings, content_ratings = prepare_content_ratings(reviews, tagged, min_ratings, train_flag)
+    rows = content_rows(reviews, tagged)
+    rows = materialize(rows) if materialize_tables else rows
+    candidate_ratings = rows.select("review_id", "user_id", "business_id", "stars")
+    content_ratings = keep(active_content_ratings(rows, min_ratings, train_flag))
     rated = ratings.keep_rated_items(tagged, content_ratings)
     rated_tf = tf.join(rated.select("business_id"), "business_id", "left_semi")
-    vectors = feat.item_tfidf(rated_tf, idf)
-    packed_items = scoring.pack_item_vectors(vectors)
+    vectors = keep(feat.item_tfidf(rated_tf, idf))
+    packed_items = keep(scoring.pack_item_vectors(vectors))
     train = content_ratings.where(F.col("is_train"))
-    user_profiles = profiles.user_profiles(train, tf)
-    summaries = profiles.profile_summary(user_profiles)
+    user_profiles = keep(profiles.user_profiles(train, tf))
+    summaries = keep(profiles.profile_summary(user_profiles))
     kept = profiles.drop_empty_profiles(summaries, profile_rule)
     return ContentModel(
         catalog=catalog,

@@ -38,8 +38,15 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.select_catalog(_items(spark, tables_dir))
 
 
-def _model(spark: SparkSession, tables_dir: str) -> content.ContentModel:
-    return content.build_content_model(_items(spark, tables_dir), _reviews(spark, tables_dir))
+def _model(spark: SparkSession, tables_dir: str, materialize_tables: bool = False) -> content.ContentModel:
+    return content.build_content_model(
+        _items(spark, tables_dir), _reviews(spark, tables_dir), materialize_tables=materialize_tables
+    )
+
+
+def _scoring_model(spark: SparkSession, tables_dir: str) -> content.ContentModel:
+    """A content model whose reused tables are computed once and stored."""
+    return _model(spark, tables_dir, materialize_tables=True)
 
 
 def _catalog_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +197,7 @@ def drop_empty_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     targets = content.target_profiles(model, _requests(spark, tables_dir)).select("user_id")
     vocabulary = feat.vocabulary_list(feat.tag_vocabulary(model.tags))
     return profiles.export_profiles(model.profiles, targets, vocabulary)
@@ -200,25 +207,25 @@ def export_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.heldout_pairs(_model(spark, tables_dir)).select(
+    return content.heldout_pairs(_scoring_model(spark, tables_dir)).select(
         "review_id", "user_id", "business_id", "stars", "dot", "item_norm", "profile_norm"
     )
 
 
 def score_heldout_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.score_heldout(_model(spark, tables_dir))
+    return content.score_heldout(_scoring_model(spark, tables_dir))
 
 
 def evaluate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.evaluate_content(_model(spark, tables_dir))
+    return content.evaluate_content(_scoring_model(spark, tables_dir))
 
 
 def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.rmse(content.score_heldout(_model(spark, tables_dir)))
+    return metrics.rmse(content.score_heldout(_scoring_model(spark, tables_dir)))
 
 
 def mae(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.mae(content.score_heldout(_model(spark, tables_dir)))
+    return metrics.mae(content.score_heldout(_scoring_model(spark, tables_dir)))
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,17 +233,17 @@ def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.candidate_pairs(_model(spark, tables_dir), _requests(spark, tables_dir))
+    return content.candidate_pairs(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def exclude_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     requests = _requests(spark, tables_dir)
     return scoring.exclude_seen(content.candidate_pairs(model, requests), content.user_history(model, requests))
 
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     return scoring.cosine_scores(content.score_candidates(model, _requests(spark, tables_dir)))
 
 
@@ -245,19 +252,19 @@ def rescale_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     ranked = content.ranked_recommendations(model, _requests(spark, tables_dir), k=None)
     return ranked.select("user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank"))
 
 
 def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     ranked = content.ranked_recommendations(model, _requests(spark, tables_dir), k=ranking.TOP_K)
     return ranked.select("user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank"))
 
 
 def attach_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     top = content.ranked_recommendations(model, _requests(spark, tables_dir), k=ranking.TOP_K)
     top = top.select("user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank"))
     return ranking.attach_item_details(top, model.catalog).select(
@@ -266,16 +273,16 @@ def attach_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.recommend_content(_model(spark, tables_dir), _requests(spark, tables_dir))
+    return content.recommend_content(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def recommend_content_top_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     return content.recommend_content(model, indexing.top_user(model.user_index()))
 
 
 def recommend_content_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.recommend_all_users(_model(spark, tables_dir))
+    return content.recommend_all_users(_scoring_model(spark, tables_dir))
 
 
 def recommended_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,7 +467,7 @@ def build_content_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The content job end to end; returns the recommendations and writes its side outputs."""
-    model = _model(spark, tables_dir).persist()
+    model = _scoring_model(spark, tables_dir)
     requests = _requests(spark, tables_dir)
     out = new_work_dir(spark, "content_job")
     _write_content_model(model, out)
@@ -471,7 +478,6 @@ def content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = content.target_profiles(model, requests).select("user_id")
     vocabulary = feat.vocabulary_list(feat.tag_vocabulary(model.tags))
     profiles.export_profiles(model.profiles, targets, vocabulary).write.parquet(f"{out}/target_profiles")
-    model.unpersist()
     return recommendations
 
 

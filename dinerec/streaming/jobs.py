@@ -20,9 +20,9 @@ def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_items(spark, tables.table_path(tables_dir, tables.BUSINESSES))
 
 
-def _model(spark: SparkSession, tables_dir: str) -> content.ContentModel:
+def _model(spark: SparkSession, tables_dir: str, materialize_tables: bool = False) -> content.ContentModel:
     reviews = tables.read_reviews(spark, tables.table_path(tables_dir, tables.REVIEWS))
-    return content.build_content_model(_items(spark, tables_dir), reviews)
+    return content.build_content_model(_items(spark, tables_dir), reviews, materialize_tables=materialize_tables)
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_recommend_requests")
-    model = _model(spark, tables_dir).persist()
+    model = _model(spark, tables_dir, materialize_tables=True)
     source = tables.table_path(tables_dir, tables.REQUESTS)
     pipelines.recommend_requests_stream(spark, source, model, f"{work}/out", f"{work}/checkpoint")
     return pipelines.read_answers(spark, f"{work}/out")
