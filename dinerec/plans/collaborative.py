@@ -73,7 +73,7 @@ def train_and_save(
     max_iter: int = als.MAX_ITER,
     folds: int = als.FOLDS,
     overwrite: bool = False,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> models.SavedModel:
     """Tune on the training rows, refit the best point and save it under ``path``."""
     train = train_rows(prepared.ratings).select("review_id", "uid", "bid", "stars")

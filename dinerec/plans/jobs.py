@@ -323,7 +323,7 @@ def _als_state(spark: SparkSession, tables_dir: str) -> tuple[models.SavedModel,
     grid_key = f"r{'-'.join(map(str, als.RANKS))}_g{'-'.join(map(str, als.REG_PARAMS))}_i{als.MAX_ITER}_f{als.FOLDS}"
     store = f"{shared_root(spark)}/dinerec/als/{fingerprint}-{grid_key}"
     cached = _ALS_STATES.get(store)
-    if cached is not None:
+    if cached is not None and cached[1].sparkSession is spark:
         return cached
     if models.path_exists(spark, store):
         fs_spark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
