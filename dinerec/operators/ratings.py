@@ -64,9 +64,25 @@ def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -
     return ratings.join(active, "user_id", "left_semi").select(*ratings.columns)
 
 
-def split_ratings(ratings: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add ``bucket`` (0-99, a hash of review_id) and ``is_train`` (bucket below ``train_percent``)."""
-    bucket = hash_bucket(F.col("review_id"), seed)
+def split_ratings(
+    ratings: DataFrame,
+    seed: int = SPLIT_SEED,
+    train_percent: int = TRAIN_PERCENT,
+    method: str = "hash",
+) -> DataFrame:
+    """Add ``bucket`` (0-99) and ``is_train`` (bucket below ``train_percent``).
+
+    ``method='hash'`` derives the bucket from review_id alone, so the split is
+    the same whatever the partitioning, order or number of runs, and repeated
+    rows share a side.  ``method='random'`` draws it per row from a seeded
+    uniform, like ``randomSplit``: reproducible only for the same partitioning.
+    """
+    if method == "hash":
+        bucket = hash_bucket(F.col("review_id"), seed)
+    elif method == "random":
+        bucket = F.floor(F.rand(seed) * 100).cast("int")
+    else:
+        raise ValueError(f"unknown split method: {method!r}")
     return ratings.withColumn("bucket", bucket).withColumn(
         "is_train", F.col("bucket") < F.lit(train_percent)
     )

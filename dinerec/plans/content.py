@@ -193,7 +193,7 @@ def user_history(model: ContentModel, users: DataFrame) -> DataFrame:
 
 
 def score_candidates(model: ContentModel, users: DataFrame) -> DataFrame:
-    """``(user_id, business_id, dot, cos, prediction)`` for every unseen candidate item.
+    """``(user_id, business_id, dot, cos, prediction)`` for every unseen scorable item.
 
     Each user row carries its profile and its set of rated items; the item
     side is the packed vector table.  Seen items are removed with an array
@@ -207,14 +207,17 @@ def score_candidates(model: ContentModel, users: DataFrame) -> DataFrame:
         F.col("norm").alias("profile_norm"),
         F.coalesce(F.col("seen"), F.array().cast("array<string>")).alias("seen"),
     )
-    pairs = scoring.candidate_pairs(user_side, model.items)
+    # An item whose vector has zero length has no cosine with any profile, so
+    # it is left out before pairing rather than scored and dropped.
+    scorable = model.items.where(F.col("item_norm") > 0)
+    pairs = scoring.candidate_pairs(user_side, scorable)
     unseen = pairs.where(~F.array_contains(F.col("seen"), F.col("business_id")))
     return scoring.with_scores(unseen).select("user_id", "business_id", "dot", "cos", "prediction")
 
 
 def ranked_recommendations(model: ContentModel, users: DataFrame, k: int | None = ranking.TOP_K) -> DataFrame:
     """``(user_id, business_id, prediction, rank)``: each user's ranked unseen items, cut at ``k``."""
-    scored = score_candidates(model, users).where(F.col("prediction").isNotNull())
+    scored = score_candidates(model, users)
     ranked = ranking.rank_scores(scored.select("user_id", "business_id", "prediction"))
     return ranking.top_k(ranked, k) if k is not None else ranked
 
