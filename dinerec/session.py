@@ -65,13 +65,34 @@ def count_at_most(df: DataFrame, limit: int) -> int:
     return df.limit(limit + 1).count()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's automatic broadcast threshold in bytes (-1 disables it)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(value).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when its size is checked to be small.
 
-    Larger tables are returned unchanged, so the planner falls back to a
-    shuffle join (with adaptive skew handling) instead of shipping an
-    unbounded table to every executor.
+    Two checks, cheapest first: the optimizer's estimate within the session's
+    own broadcast threshold (what the planner itself trusts), otherwise a
+    count that stops after ``max_rows + 1`` rows.  Larger tables are returned
+    unchanged, so the planner falls back to a shuffle join (with adaptive
+    skew handling) instead of shipping an unbounded table to every executor.
     """
+    threshold = broadcast_threshold(df.sparkSession)
+    if 0 <= estimated_bytes(df) <= threshold:
+        return F.broadcast(df)
     if count_at_most(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df

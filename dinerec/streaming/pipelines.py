@@ -19,6 +19,8 @@ losing or repeating input:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +62,30 @@ def request_stream(spark: SparkSession, path: str, max_files: int = MAX_FILES_PE
     return parquet_stream(spark, path, REQUEST_SCHEMA, max_files)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession):
+    """Start stateful queries with the RocksDB state store, then restore the setting.
+
+    Deduplication and running aggregates keep one state row per key seen so
+    far; RocksDB keeps that state on local disk with changes in the
+    checkpoint, instead of in executor memory.  A query records its provider
+    in its checkpoint, so a restarted query keeps the one it began with.
+    """
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, previous)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -82,7 +108,8 @@ def ingest_reviews_stream(
             .outputMode("append")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
+        with disk_backed_state(spark):
+            queries.append(writer.start())
     if available_now:
         for q in queries:
             _run(q)
@@ -96,13 +123,14 @@ def ratings_per_user_stream(
     ids = catalog.select("business_id").distinct()
     rows = ratings.usable_ratings(review_stream(spark, source)).join(ids, "business_id", "inner")
     counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_backed_state(spark):
+        query = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(batch_writer(out_dir))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(query)
 
 
@@ -131,13 +159,14 @@ def user_profiles_stream(
     entries = F.when(is_train(F.col("review_id")), F.concat(count_entry, weight_entries)).otherwise(count_entry)
     contributions = rows.select("user_id", F.explode(entries).alias("e")).select("user_id", "e.tag", "e.w")
     sums = contributions.groupBy("user_id", "tag").agg(F.sum("w").alias("total"))
-    query = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with disk_backed_state(spark):
+        query = (
+            sums.writeStream.outputMode("update")
+            .foreachBatch(batch_writer(out_dir))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(query)
 
 
