@@ -20,7 +20,7 @@ from dinerec.operators import als, indexing, ranking, ratings, scoring
 from dinerec.operators import catalog as cat
 from dinerec.operators.als import GRID_SCHEMA
 from dinerec.operators.metrics import regression_metrics
-from dinerec.session import broadcast_if_small
+from dinerec.session import broadcast_if_small, materialize
 from dinerec.sources import models
 
 
@@ -46,7 +46,9 @@ def prepare_ratings(
     """
     catalog = cat.select_catalog(items)
     item_index = indexing.index_items(catalog)
-    rows = ratings.cast_ratings(ratings.restrict_to_catalog(ratings.usable_ratings(reviews), catalog))
+    # The rows feed the user index, the activity counts and the final table:
+    # store them once so the review feed is scanned once.
+    rows = materialize(ratings.cast_ratings(ratings.restrict_to_catalog(ratings.usable_ratings(reviews), catalog)))
     user_index = indexing.index_users(rows)
     active = ratings.keep_active_users(rows, min_ratings)
     indexed = active.join(user_index.select("user_id", "uid"), "user_id", "inner").join(

@@ -45,7 +45,12 @@ def _model(spark: SparkSession, tables_dir: str, materialize_tables: bool = Fals
 
 
 def _scoring_model(spark: SparkSession, tables_dir: str) -> content.ContentModel:
-    """A content model whose reused tables are computed once and stored."""
+    """A content model whose reused tables are computed once and stored.
+
+    Used by every job that reads content ratings: the activity filter, the
+    profiles and the scoring all read the stored rating rows, so the review
+    feed is scanned once.
+    """
     return _model(spark, tables_dir, materialize_tables=True)
 
 
@@ -107,7 +112,8 @@ def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.keep_active_users(_catalog_ratings(spark, tables_dir))
+    # Counting and filtering both read the rows: store them once instead of scanning reviews twice.
+    return ratings.keep_active_users(materialize(_catalog_ratings(spark, tables_dir)))
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def item_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).vectors
+    return _scoring_model(spark, tables_dir).vectors
 
 
 def multi_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,24 +182,24 @@ def multi_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).rated_items
+    return _scoring_model(spark, tables_dir).rated_items
 
 
 # ---------------------------------------------------------------- profiles
 
 
 def attach_item_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
     train = model.ratings.where(F.col("is_train")).select("review_id", "user_id", "business_id", "stars")
     return profiles.attach_item_features(train, model.tf)
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).profiles
+    return _scoring_model(spark, tables_dir).profiles
 
 
 def drop_empty_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).users.select("user_id", "n_tags", "norm")
+    return _scoring_model(spark, tables_dir).users.select("user_id", "n_tags", "norm")
 
 
 def export_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +235,7 @@ def mae(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return content.user_history(_model(spark, tables_dir), _requests(spark, tables_dir))
+    return content.user_history(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
