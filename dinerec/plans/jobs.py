@@ -331,15 +331,11 @@ def _als_state(spark: SparkSession, tables_dir: str) -> tuple[models.SavedModel,
     cached = _ALS_STATES.get(store)
     if cached is not None and cached[1].sparkSession is spark:
         return cached
-    if models.path_exists(spark, store):
-        fs_spark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
-        fs = fs_spark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in sorted(fs.listStatus(fs_spark), key=lambda s: str(s.getPath().getName())):
-            attempt = str(status.getPath().toString())
-            if models.is_complete(spark, f"{attempt}/als"):
-                state = (models.load_model(spark, f"{attempt}/als"), spark.read.parquet(f"{attempt}/ratings"))
-                _ALS_STATES[store] = state
-                return state
+    for attempt in models.subfolders(spark, store):
+        if models.is_complete(spark, f"{attempt}/als"):
+            state = (models.load_model(spark, f"{attempt}/als"), spark.read.parquet(f"{attempt}/ratings"))
+            _ALS_STATES[store] = state
+            return state
     attempt = f"{store}/{uuid.uuid4().hex}"
     prepared = _prepared(spark, tables_dir)
     prepared.ratings.write.parquet(f"{attempt}/ratings")

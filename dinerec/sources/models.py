@@ -13,6 +13,7 @@ Saving to an existing path fails unless ``overwrite=True``.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -39,6 +40,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{_MARKER}")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly under ``path``, sorted by name; empty if absent."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    statuses = [st for st in fs.listStatus(hpath) if st.isDirectory()]
+    return [str(st.getPath().toString()) for st in sorted(statuses, key=lambda st: str(st.getPath().getName()))]
+
+
 def _mark_complete(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, f"{path}/{_MARKER}")
     fs.create(hpath, True).close()
@@ -116,8 +126,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     Used to key saved models by the data they were trained on, so a job can
     reuse a model trained on unchanged inputs and retrains after any change.
     """
-    import hashlib
-
     digest = hashlib.sha1()
     for path in paths:
         fs, hpath = _fs_path(spark, path)
