@@ -363,3 +363,27 @@ SELECT DISTINCT review_id, user_id, business_id, stars, useful, funny, cool, tex
 WHERE review_id IS NOT NULL AND user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL
   AND stars BETWEEN 1 AND 5
 """
+
+ITEM_POPULARITY_SQL = f"""
+WITH {CATALOG_CTES},
+counts AS (
+    SELECT business_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_reviewers,
+           avg(stars::DOUBLE) AS mean_stars
+    FROM catalog_ratings GROUP BY business_id
+)
+SELECT c.business_id, c.review_count, coalesce(n.n_ratings, 0) AS n_ratings,
+       coalesce(n.n_reviewers, 0) AS n_reviewers, c.stars AS stored_stars, n.mean_stars
+FROM catalog c LEFT JOIN counts n USING (business_id)
+"""
+
+USER_COVERAGE_SQL = f"""
+WITH prepared AS ({PREPARE_RATINGS_SQL}),
+{CONTENT_CTES},
+targets AS (SELECT DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL)
+SELECT t.user_id,
+       (SELECT count(*) FROM reviews r WHERE r.user_id = t.user_id) AS n_reviews,
+       (SELECT count(*) FROM catalog_ratings r WHERE r.user_id = t.user_id) AS n_catalog_ratings,
+       t.user_id IN (SELECT user_id FROM prepared WHERE is_train) AS has_factor,
+       t.user_id IN (SELECT user_id FROM kept_users) AS has_profile
+FROM targets t
+"""

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerec.operators import als, approx
+from dinerec.operators import als, approx, diagnostics
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, metrics, profiles, ranking, ratings, scoring
@@ -491,3 +491,25 @@ def als_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = collaborative.score_unseen(saved, prepared, _requests(spark, tables_dir))
     scores.write.parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
+
+
+# ---------------------------------------------------------------- diagnostics
+
+
+def item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored review count and stars of each catalog restaurant beside recounted ones."""
+    return diagnostics.item_popularity(_catalog(spark, tables_dir), _catalog_ratings(spark, tables_dir))
+
+
+def user_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each requested user id: review counts and whether each model can serve it."""
+    prepared = collaborative.prepare_ratings(_items(spark, tables_dir), _reviews(spark, tables_dir))
+    factor_users = collaborative.train_rows(prepared.ratings).select("user_id")
+    model = _scoring_model(spark, tables_dir)
+    return diagnostics.user_coverage(
+        _requests(spark, tables_dir),
+        _reviews(spark, tables_dir),
+        _catalog_ratings(spark, tables_dir),
+        factor_users,
+        model.users.select("user_id"),
+    )

@@ -68,6 +68,8 @@ CASES = [
     ("stream_ratings_per_user", stream_jobs.stream_ratings_per_user, sql.RATINGS_PER_USER_SQL),
     ("stream_user_profiles", stream_jobs.stream_user_profiles, sql.USER_PROFILES_SQL),
     ("stream_recommend_requests", stream_jobs.stream_recommend_requests, sql.STREAM_RECOMMEND_REQUESTS_SQL),
+    ("item_popularity", jobs.item_popularity, sql.ITEM_POPULARITY_SQL),
+    ("user_coverage", jobs.user_coverage, sql.USER_COVERAGE_SQL),
 ]
 
 
