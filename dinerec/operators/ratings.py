@@ -59,9 +59,15 @@ def ratings_per_user(ratings: DataFrame) -> DataFrame:
 
 
 def keep_active_users(ratings: DataFrame, min_ratings: int = MIN_USER_RATINGS) -> DataFrame:
-    """All rows of users with at least ``min_ratings`` rating rows, in one pass."""
+    """All rows of users with at least ``min_ratings`` rating rows, in one pass.
+
+    The active-user list is broadcast when its size is checked to be small,
+    so the rating rows are not shuffled by user and the most active
+    reviewer's rows never gather in one task; beyond the limit the semi join
+    shuffles and adaptive execution splits a skewed user partition.
+    """
     active = ratings_per_user(ratings).where(F.col("n_ratings") >= min_ratings).select("user_id")
-    return ratings.join(active, "user_id", "left_semi").select(*ratings.columns)
+    return ratings.join(broadcast_if_small(active), "user_id", "left_semi").select(*ratings.columns)
 
 
 def split_ratings(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerec.functions.vectors import entries_norm, pack_entries, snap_zero, sparse_dot
-from dinerec.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, count_at_most
+from dinerec.session import PACKED_BROADCAST_ROWS, broadcast_if_small, count_at_most
 
 
 def pack_item_vectors(vectors: DataFrame) -> DataFrame:
@@ -61,7 +61,9 @@ def pair_vectors(pairs: DataFrame, profiles: DataFrame, items: DataFrame) -> Dat
     after a size check.
     """
     users = profiles.select("user_id", "profile", F.col("norm").alias("profile_norm"))
-    joined = pairs.join(broadcast_if_small(items), "business_id", "inner").join(users, "user_id", "inner")
+    joined = pairs.join(broadcast_if_small(items, PACKED_BROADCAST_ROWS), "business_id", "inner").join(
+        users, "user_id", "inner"
+    )
     return with_scores(joined)
 
 
@@ -78,7 +80,7 @@ def rescale_scores(cosines: DataFrame) -> DataFrame:
 def candidate_pairs(
     users: DataFrame,
     items: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int = PACKED_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every (user row, item row) combination, generated block by block.
 

@@ -51,7 +51,7 @@ def prepare_ratings(
     rows = materialize(ratings.cast_ratings(ratings.restrict_to_catalog(ratings.usable_ratings(reviews), catalog)))
     user_index = indexing.index_users(rows)
     active = ratings.keep_active_users(rows, min_ratings)
-    indexed = active.join(user_index.select("user_id", "uid"), "user_id", "inner").join(
+    indexed = active.join(broadcast_if_small(user_index.select("user_id", "uid")), "user_id", "inner").join(
         broadcast_if_small(item_index), "business_id", "inner"
     )
     split = ratings.split_ratings(indexed)

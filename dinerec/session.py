@@ -15,9 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a "small side" may have before it is broadcast.
-# Every table broadcast through ``broadcast_if_small`` is counted first.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a "small side" may have before it is broadcast, for
+# narrow rows (ids, a few numbers).  Tables with packed vectors pass a lower
+# limit (``PACKED_BROADCAST_ROWS``).
+DEFAULT_BROADCAST_ROWS = 1_000_000
+PACKED_BROADCAST_ROWS = 200_000
 
 
 def shared_root(spark: SparkSession) -> str:

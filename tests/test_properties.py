@@ -165,3 +165,14 @@ def test_activity_quantiles_are_within_rank_tolerance(spark, medium_dir):
         assert ranks and any(abs(i - r.q * n) <= 0.01 * n + 1 for i in ranks)
     values = [r.value for r in quantiles]
     assert values == sorted(values)
+
+
+def test_blocked_candidate_generation_matches_broadcast(spark):
+    from dinerec.operators import scoring
+
+    users = spark.createDataFrame([(f"u{i}",) for i in range(5)], "user_id STRING")
+    items = spark.createDataFrame([(f"b{i}", float(i)) for i in range(11)], "business_id STRING, w DOUBLE")
+    broadcast_pairs = sorted(tuple(r) for r in scoring.candidate_pairs(users, items).collect())
+    blocked_pairs = sorted(tuple(r) for r in scoring.candidate_pairs(users, items, max_broadcast_rows=3).collect())
+    assert len(broadcast_pairs) == 55
+    assert blocked_pairs == broadcast_pairs
