@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The reference catalog: restaurants in Montréal (precomposed é) with 6+ stored reviews.
+# The default catalog: restaurants in Montréal (precomposed é) with 6+ stored reviews.
 CITY = "Montréal"
 MIN_REVIEWS = 6
 CATEGORY_TEXT = "Restaurants"
