@@ -190,7 +190,10 @@ def recommend_requests_stream(
 
     def answer(batch: DataFrame, batch_id: int) -> DataFrame:
         requests = batch.where(F.col("user_id").isNotNull()).select("request_id", "user_id", "k")
-        ranked = content.ranked_recommendations(model, requests.select("user_id"), k=None)
+        # The largest k of the batch bounds every user's ranking, so Spark keeps
+        # at most that many rows per user before sorting.
+        largest = requests.agg(F.max("k").alias("k")).first()["k"] or 0
+        ranked = content.ranked_recommendations(model, requests.select("user_id"), k=max(int(largest), 1))
         return (
             requests.join(ranked, "user_id", "inner")
             .where(F.col("rank") <= F.col("k"))
