@@ -19,7 +19,7 @@ Model, step by step:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -34,34 +34,91 @@ from dinerec.operators.metrics import regression_metrics
 from dinerec.session import materialize
 
 
-@dataclass
 class ContentModel:
-    """All tables of a content model; every field is a lazy DataFrame."""
-
-    catalog: DataFrame  # six business columns of catalog items
-    tag_sets: DataFrame  # business_id, tags, n_tags for every catalog item
-    tagged: DataFrame  # tag_sets of items with at least one tag
-    tags: DataFrame  # business_id, tag of tagged items
-    idf: DataFrame  # tag, df, idf over the tagged catalog
-    tf: DataFrame  # business_id, tag, tf of tagged items
-    candidate_ratings: DataFrame  # content ratings before the activity filter
-    ratings: DataFrame  # review_id, user_id, business_id, stars, is_train
-    rated_items: DataFrame  # business_id, n_ratings
-    vectors: DataFrame  # business_id, tag, weight of rated items
-    items: DataFrame  # business_id, entries, item_norm (packed vectors)
-    profiles: DataFrame  # user_id, tag, weight from training rows
-    summaries: DataFrame  # user_id, profile, norm, n_tags for every profiled user
-    users: DataFrame  # summaries kept by drop_empty_profiles
-
-    def persist(self) -> "ContentModel":
-        """Keep the reused tables (ratings, vectors, profiles) in memory and on disk."""
-        for df in (self.ratings, self.items, self.users):
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self.ratings, self.items, self.users):
-            df.unpersist()
+    """All tables of a content model, built lazily.
+
+    The catalog tables (catalog, tag sets, IDF, TF) are declared up front and
+    never read reviews.  The review-derived tables (ratings, vectors,
+    profiles) are declared on first use, so a job that only needs tag
+    features never touches the review feed, and a scoring job builds each
+    review-derived table once.
+    """
+
+    def __init__(
+        self,
+        items: DataFrame,
+        reviews: DataFrame,
+        city: str,
+        min_reviews: int,
+        category_text: str,
+        stop_tags: Sequence[str],
+        min_ratings: int,
+        profile_rule: str,
+        train_flag: str | None,
+        materialize_tables: bool,
+    ):
+        self._reviews = reviews
+        self._min_ratings = min_ratings
+        self._profile_rule = profile_rule
+        self._train_flag = train_flag
+        self._materialize = materialize_tables
+        keep = self._keep
+        self.catalog = keep(cat.select_catalog(items, city, min_reviews, category_text))
+        self.tag_sets = keep(feat.item_tag_sets(self.catalog, stop_tags))
+        self.tagged = feat.drop_untagged_items(self.tag_sets)
+        self.tags = feat.item_tags(self.tagged)
+        self.idf = keep(feat.tag_idf(self.tags, self.tag_sets))
+        self.tf = feat.item_tf(self.tagged)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return _cached(df) if self._materialize else df
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Usable reviews of tagged catalog items, stars truncated, before the activity filter."""
+        rows = content_rows(self._reviews, self.tagged)
+        return materialize(rows) if self._materialize else rows
+
+    @property
+    def candidate_ratings(self) -> DataFrame:
+        return self.rows.select("review_id", "user_id", "business_id", "stars")
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """review_id, user_id, business_id, stars, is_train of active users."""
+        return self._keep(active_content_ratings(self.rows, self._min_ratings, self._train_flag))
+
+    @cached_property
+    def rated_items(self) -> DataFrame:
+        """business_id, n_ratings of tagged items that keep a rating."""
+        return ratings.keep_rated_items(self.tagged, self.ratings)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """business_id, tag, weight: TF-IDF of rated items."""
+        rated_tf = self.tf.join(self.rated_items.select("business_id"), "business_id", "left_semi")
+        return self._keep(feat.item_tfidf(rated_tf, self.idf))
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """business_id, entries, item_norm: packed item vectors."""
+        return self._keep(scoring.pack_item_vectors(self.vectors))
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """user_id, tag, weight from the training rows."""
+        train = self.ratings.where(F.col("is_train"))
+        return self._keep(profiles.user_profiles(train, self.tf))
+
+    @cached_property
+    def summaries(self) -> DataFrame:
+        """user_id, profile, norm, n_tags for every profiled user."""
+        return self._keep(profiles.profile_summary(self.profiles))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """Summaries of users kept by the profile rule."""
+        return profiles.drop_empty_profiles(self.summaries, self._profile_rule)
 
     def user_index(self) -> DataFrame:
         """Dense user ids over content ratings before the activity filter."""
@@ -110,7 +167,7 @@ def build_content_model(
     train_flag: str | None = None,
     materialize_tables: bool = False,
 ) -> ContentModel:
-    """Declare the content model over a business table and a review table.
+    """The content model over a business table and a review table.
 
     With ``materialize_tables`` the review-derived rating rows are computed
     once and checkpointed in the shared folder (the review feed is scanned
@@ -119,40 +176,17 @@ def build_content_model(
     Cached partitions lost with an executor are recomputed from the
     checkpoint, not from the raw feed.
     """
-    keep = _cached if materialize_tables else (lambda df: df)
-    catalog = keep(cat.select_catalog(items, city, min_reviews, category_text))
-    tag_sets = keep(feat.item_tag_sets(catalog, stop_tags))
-    tagged = feat.drop_untagged_items(tag_sets)
-    tags = feat.item_tags(tagged)
-    idf = keep(feat.tag_idf(tags, tag_sets))
-    tf = feat.item_tf(tagged)
-    rows = content_rows(reviews, tagged)
-    rows = materialize(rows) if materialize_tables else rows
-    candidate_ratings = rows.select("review_id", "user_id", "business_id", "stars")
-    content_ratings = keep(active_content_ratings(rows, min_ratings, train_flag))
-    rated = ratings.keep_rated_items(tagged, content_ratings)
-    rated_tf = tf.join(rated.select("business_id"), "business_id", "left_semi")
-    vectors = keep(feat.item_tfidf(rated_tf, idf))
-    packed_items = keep(scoring.pack_item_vectors(vectors))
-    train = content_ratings.where(F.col("is_train"))
-    user_profiles = keep(profiles.user_profiles(train, tf))
-    summaries = keep(profiles.profile_summary(user_profiles))
-    kept = profiles.drop_empty_profiles(summaries, profile_rule)
     return ContentModel(
-        catalog=catalog,
-        tag_sets=tag_sets,
-        tagged=tagged,
-        tags=tags,
-        idf=idf,
-        tf=tf,
-        candidate_ratings=candidate_ratings,
-        ratings=content_ratings,
-        rated_items=rated,
-        vectors=vectors,
-        items=packed_items,
-        profiles=user_profiles,
-        summaries=summaries,
-        users=kept,
+        items,
+        reviews,
+        city,
+        min_reviews,
+        category_text,
+        stop_tags,
+        min_ratings,
+        profile_rule,
+        train_flag,
+        materialize_tables,
     )
 
 
