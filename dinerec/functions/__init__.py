@@ -4,26 +4,26 @@ from dinerec.functions.ratings import hash_bucket, is_train, polarity, truncate_
 from dinerec.functions.tags import STOP_TAGS, tag_set, tag_tokens
 from dinerec.functions.vectors import (
     ZERO_TOLERANCE,
+    dense_dot,
+    densify,
     entries_norm,
-    entries_to_map,
     float_dot,
     pack_entries,
     snap_zero,
-    sparse_dot,
 )
 
 __all__ = [
     "STOP_TAGS",
     "ZERO_TOLERANCE",
+    "dense_dot",
+    "densify",
     "entries_norm",
-    "entries_to_map",
     "float_dot",
     "hash_bucket",
     "is_train",
     "pack_entries",
     "polarity",
     "snap_zero",
-    "sparse_dot",
     "tag_set",
     "tag_tokens",
     "truncate_stars",

@@ -1,8 +1,10 @@
-"""Sparse-vector expressions.
+"""Vector expressions: packed sparse item vectors, dense profiles, factor dot products.
 
-Item vectors are packed as ``ARRAY<STRUCT<tag STRING, weight DOUBLE>>`` sorted
-by tag, profiles as ``MAP<STRING, DOUBLE>``.  Sorting the packed arrays makes
-every floating-point sum run in the same order, so scores do not depend on
+Tags get dense integer ids in tag order.  Item vectors are packed as short
+``ARRAY<STRUCT<tag_id INT, weight DOUBLE>>`` sorted by tag id; profiles as
+dense ``ARRAY<DOUBLE>`` indexed by tag id, so a dot product reads each
+profile weight in constant time.  Sorting the packed arrays makes every
+floating-point sum run in the same order, so scores do not depend on
 partitioning.
 """
 
@@ -20,10 +22,10 @@ def snap_zero(value: Column, tolerance: float = ZERO_TOLERANCE) -> Column:
     return F.when(F.abs(value) < F.lit(tolerance), F.lit(0.0)).otherwise(value)
 
 
-def pack_entries(key: str, weight: str) -> Column:
+def pack_entries(key: str, weight: str, name: str = "tag") -> Column:
     """Aggregate expression: the group's (key, weight) pairs as an array sorted by key."""
     return F.array_sort(
-        F.collect_list(F.struct(F.col(key).alias("tag"), F.col(weight).cast("double").alias("weight")))
+        F.collect_list(F.struct(F.col(key).alias(name), F.col(weight).cast("double").alias("weight")))
     )
 
 
@@ -34,21 +36,21 @@ def entries_norm(entries: Column) -> Column:
     )
 
 
-def entries_to_map(entries: Column) -> Column:
-    """A packed entry array as a tag -> weight map."""
-    return F.map_from_entries(entries)
-
+def densify(entries: Column, size: Column) -> Column:
+    """A packed ``(tag_id, weight)`` array as a dense array of ``size`` weights, absent ids 0."""
+    weights = F.map_from_entries(entries)
+    return F.transform(
+        F.sequence(F.lit(0), size - F.lit(1)),
+        lambda i: F.coalesce(F.element_at(weights, i), F.lit(0.0)),
+    )
 
-def sparse_dot(entries: Column, weights: Column) -> Column:
-    """Dot product of a packed entry array with a tag -> weight map.
 
-    Tags missing from the map weigh 0, so a pair with no shared tag gives 0.0.
-    """
+def dense_dot(entries: Column, dense: Column) -> Column:
+    """Dot product of a packed ``(tag_id, weight)`` array with a dense weight array."""
     return F.aggregate(
         entries,
         F.lit(0.0),
-        lambda acc, e: acc
-        + e["weight"] * F.coalesce(F.try_element_at(weights, e["tag"]), F.lit(0.0)),
+        lambda acc, e: acc + e["weight"] * F.element_at(dense, e["tag_id"] + F.lit(1)),
     )
 
 

@@ -1,9 +1,10 @@
 """Cosine scoring of (user, item) pairs and candidate generation.
 
 Scores need each pair's two whole vectors: the item's TF-IDF entries (a short
-array, bounded by the tags of one item) and the user's profile map.  Both are
-packed once per item and once per user, so scoring a pair is one expression
-evaluated in the JVM, with no per-tag join and no Python.
+array of ``(tag_id, weight)``, bounded by the tags of one item) and the user's
+dense profile (one weight per vocabulary tag).  Both are packed once per item
+and once per user, so scoring a pair is one expression evaluated in the JVM,
+reading one profile weight per item tag, with no per-tag join and no Python.
 
 Candidate generation pairs target users with every scorable item.  The item
 side is bounded by the catalog; when its size is checked to be small it is
@@ -18,15 +19,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerec.functions.vectors import entries_norm, pack_entries, snap_zero, sparse_dot
+from dinerec.functions.vectors import dense_dot, entries_norm, pack_entries, snap_zero
 from dinerec.session import PACKED_BROADCAST_ROWS, broadcast_if_small, count_at_most
 
 
-def pack_item_vectors(vectors: DataFrame) -> DataFrame:
-    """``(business_id, entries, item_norm)`` from long ``(business_id, tag, weight)`` rows."""
+def pack_item_vectors(vectors: DataFrame, key: str = "tag") -> DataFrame:
+    """``(business_id, entries, item_norm)`` from long ``(business_id, key, weight)`` rows.
+
+    With ``key='tag_id'`` the entries are ``(tag_id, weight)`` pairs ready for
+    scoring against dense profiles.
+    """
     return (
         vectors.groupBy("business_id")
-        .agg(pack_entries("tag", "weight").alias("entries"))
+        .agg(pack_entries(key, "weight", key).alias("entries"))
         .withColumn("item_norm", entries_norm(F.col("entries")))
     )
 
@@ -34,11 +39,12 @@ def pack_item_vectors(vectors: DataFrame) -> DataFrame:
 def with_scores(pairs: DataFrame) -> DataFrame:
     """Add ``dot``, ``cos`` and ``prediction`` to pairs carrying both packed vectors.
 
-    ``pairs`` needs ``entries``, ``item_norm``, ``profile`` and ``profile_norm``.
+    ``pairs`` needs ``entries`` (tag id, weight), ``item_norm``, ``profile``
+    (dense, indexed by tag id) and ``profile_norm``.
     A pair sharing no tag has dot 0 and prediction exactly 3.0; a zero item
     norm gives a NULL cosine.
     """
-    dot = snap_zero(sparse_dot(F.col("entries"), F.col("profile")))
+    dot = snap_zero(dense_dot(F.col("entries"), F.col("profile")))
     cos = snap_zero(F.try_divide(F.col("dot"), F.col("item_norm") * F.col("profile_norm")))
     return (
         pairs.withColumn("dot", dot)

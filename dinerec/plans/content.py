@@ -31,7 +31,7 @@ from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, profiles, ranking, ratings, scoring
 from dinerec.operators.metrics import regression_metrics
-from dinerec.session import materialize
+from dinerec.session import broadcast_if_small, materialize
 
 
 class ContentModel:
@@ -99,10 +99,16 @@ class ContentModel:
         rated_tf = self.tf.join(self.rated_items.select("business_id"), "business_id", "left_semi")
         return self._keep(feat.item_tfidf(rated_tf, self.idf))
 
+    @cached_property
+    def tag_ids(self) -> DataFrame:
+        """tag, tag_id: dense ids 0..V-1 over the vocabulary, in tag order."""
+        return indexing.dense_index(feat.tag_vocabulary(self.tags), [F.col("tag").asc()], "tag_id")
+
     @cached_property
     def items(self) -> DataFrame:
-        """business_id, entries, item_norm: packed item vectors."""
-        return self._keep(scoring.pack_item_vectors(self.vectors))
+        """business_id, entries (tag_id, weight), item_norm: packed item vectors."""
+        keyed = self.vectors.join(broadcast_if_small(self.tag_ids), "tag", "inner")
+        return self._keep(scoring.pack_item_vectors(keyed, key="tag_id"))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -113,7 +119,7 @@ class ContentModel:
     @cached_property
     def summaries(self) -> DataFrame:
         """user_id, profile, norm, n_tags for every profiled user."""
-        return self._keep(profiles.profile_summary(self.profiles))
+        return self._keep(profiles.profile_summary(self.profiles, self.tag_ids))
 
     @cached_property
     def users(self) -> DataFrame:
