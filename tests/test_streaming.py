@@ -76,3 +76,31 @@ def test_profile_stream_matches_batch(spark, small_dir, feed_dir):
     assert set(got) == set(expected)
     for key, value in expected.items():
         assert got[key] == pytest.approx(value, abs=1e-9)
+
+
+def test_request_stream_answers_each_request_once_across_restarts(spark, medium_dir):
+    items = tables.read_items(spark, tables.table_path(medium_dir, tables.BUSINESSES))
+    reviews = tables.read_reviews(spark, tables.table_path(medium_dir, tables.REVIEWS))
+    model = content.build_content_model(items, reviews, materialize_tables=True)
+    requests = tables.read_requests(spark, tables.table_path(medium_dir, tables.REQUESTS)).collect()
+    source = tempfile.mkdtemp(prefix="dinerec-req-")
+    work = tempfile.mkdtemp(prefix="dinerec-work-")
+    half = len(requests) // 2
+    for i, part in enumerate((requests[:half], requests[half:])):
+        spark.createDataFrame(part, tables.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{source}/part{i}")
+        pipelines.recommend_requests_stream(spark, f"{source}/*", model, f"{work}/out", f"{work}/ck")
+    # A third run with no new input must not answer anything twice.
+    pipelines.recommend_requests_stream(spark, f"{source}/*", model, f"{work}/out", f"{work}/ck")
+    got = pipelines.read_answers(spark, f"{work}/out")
+    raw = pipelines.read_batches(
+        spark, f"{work}/out", "request_id BIGINT, user_id STRING, business_id STRING, prediction DOUBLE, rank INT"
+    )
+    assert raw.count() == got.count()
+    ranked = content.ranked_recommendations(model, spark.createDataFrame(requests, tables.REQUEST_SCHEMA), k=None)
+    expected = sorted(
+        (q.request_id, r.business_id, r.rank)
+        for q in requests if q.user_id is not None
+        for r in ranked.where(ranked.user_id == q.user_id).collect() if r.rank <= q.k
+    )
+    assert sorted((r.request_id, r.business_id, r.rank) for r in got.collect()) == expected
+    assert expected
