@@ -77,22 +77,27 @@ def read_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses whose city is exactly Montréal (code point for code point)."""
     return cat.filter_city(_items(spark, tables_dir))
 
 
 def filter_popular(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses with more than five stored reviews (the stored column, not a recount)."""
     return cat.filter_popular(_items(spark, tables_dir))
 
 
 def filter_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses whose categories contain 'Restaurants' as a case-sensitive substring."""
     return cat.filter_category(_items(spark, tables_dir))
 
 
 def drop_null_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses whose categories text is present (empty text is kept)."""
     return cat.drop_null_categories(_items(spark, tables_dir))
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses reduced to business_id, name, review_count and categories."""
     return cat.project_columns(_items(spark, tables_dir))
 
 
@@ -100,39 +105,48 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its stars truncated toward zero to an integer."""
     return ratings.cast_ratings(_reviews(spark, tables_dir))
 
 
 def restrict_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews of catalog restaurants, each review row kept once."""
     return ratings.restrict_to_catalog(_reviews(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable in-catalog rating rows per user: the activity measure."""
     return ratings.ratings_per_user(_catalog_ratings(spark, tables_dir))
 
 
 def keep_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-catalog ratings of users with at least five such rows."""
     # Counting and filtering both read the rows: store them once instead of scanning reviews twice.
     return ratings.keep_active_users(materialize(_catalog_ratings(spark, tables_dir)))
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 80/20 train/test flag of every review, from a seeded hash of review_id."""
     return ratings.split_ratings(_reviews(spark, tables_dir)).select("review_id", "bucket", "is_train")
 
 
 def rating_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like (+1) or dislike (-1) of every rated review."""
     return ratings.rating_polarity(_reviews(spark, tables_dir))
 
 
 def index_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense 0-based ids of catalog restaurants in id order."""
     return indexing.index_items(_catalog(spark, tables_dir))
 
 
 def index_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense 0-based ids of in-catalog reviewers, most active first."""
     return indexing.index_users(_catalog_ratings(spark, tables_dir))
 
 
 def attach_item_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews of catalog restaurants with the restaurant's integer id."""
     item_index = indexing.index_items(_catalog(spark, tables_dir))
     return ratings.attach_item_index(_reviews(spark, tables_dir), item_index)
 
@@ -141,47 +155,58 @@ def attach_item_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tags of each catalog restaurant, without the stop tag."""
     return _model(spark, tables_dir).tags
 
 
 def drop_untagged_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog restaurants with at least one tag, and their tag count."""
     return _model(spark, tables_dir).tagged.select("business_id", "n_tags")
 
 
 def tag_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All distinct tags of the catalog."""
     return feat.tag_vocabulary(_model(spark, tables_dir).tags)
 
 
 def corpus_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tagged catalog restaurants, N of the IDF."""
     return feat.corpus_size(_model(spark, tables_dir).tag_sets)
 
 
 def tag_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tagged catalog restaurants carrying each tag."""
     return feat.tag_document_frequency(_model(spark, tables_dir).tags)
 
 
 def tag_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverse document frequency log10(N / df) of each tag."""
     return _model(spark, tables_dir).idf
 
 
 def item_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length of each tagged restaurant's 0/1 tag vector."""
     return feat.item_norms(_model(spark, tables_dir).tag_sets)
 
 
 def item_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length tag vector of each tagged restaurant."""
     return _model(spark, tables_dir).tf
 
 
 def item_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF vector of each restaurant that keeps a rating."""
     return _scoring_model(spark, tables_dir).vectors
 
 
 def multi_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide 0/1 table of tagged restaurants, one column per tag."""
     model = _model(spark, tables_dir)
     return feat.multi_hot(model.tags, feat.vocabulary_list(feat.tag_vocabulary(model.tags)))
 
 
 def keep_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged restaurants that keep a rating after the activity filter."""
     return _scoring_model(spark, tables_dir).rated_items
 
 
@@ -189,20 +214,24 @@ def keep_rated_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_item_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training rating with its restaurant's TF vector, one row per tag."""
     model = _scoring_model(spark, tables_dir)
     train = model.ratings.where(F.col("is_train")).select("review_id", "user_id", "business_id", "stars")
     return profiles.attach_item_features(train, model.tf)
 
 
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed tag profile of every user with training ratings."""
     return _scoring_model(spark, tables_dir).profiles
 
 
 def drop_empty_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose profile can be scored (non-zero norm), with size and norm."""
     return _scoring_model(spark, tables_dir).users.select("user_id", "n_tags", "norm")
 
 
 def export_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide profile table of the requested users, one column per tag."""
     model = _scoring_model(spark, tables_dir)
     targets = content.target_profiles(model, _requests(spark, tables_dir)).select("user_id")
     vocabulary = feat.vocabulary_list(feat.tag_vocabulary(model.tags))
@@ -213,63 +242,76 @@ def export_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pair_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out ratings with the dot product and both norms of their vectors."""
     return content.heldout_pairs(_scoring_model(spark, tables_dir)).select(
         "review_id", "user_id", "business_id", "stars", "dot", "item_norm", "profile_norm"
     )
 
 
 def score_heldout_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content prediction of every scorable held-out rating."""
     return content.score_heldout(_scoring_model(spark, tables_dir))
 
 
 def evaluate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out RMSE, MAE and row count of the content model."""
     return content.evaluate_content(_scoring_model(spark, tables_dir))
 
 
 def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out root mean squared error of the content model."""
     return metrics.rmse(content.score_heldout(_scoring_model(spark, tables_dir)))
 
 
 def mae(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out mean absolute error of the content model."""
     return metrics.mae(content.score_heldout(_scoring_model(spark, tables_dir)))
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants each requested user has rated, train and test together."""
     return content.user_history(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested user with a profile paired with every restaurant with a vector."""
     return content.candidate_pairs(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def exclude_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate pairs whose restaurant the user has not rated."""
     model = _scoring_model(spark, tables_dir)
     requests = _requests(spark, tables_dir)
     return scoring.exclude_seen(content.candidate_pairs(model, requests), content.user_history(model, requests))
 
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine between profile and TF-IDF vector for every unseen candidate."""
     model = _scoring_model(spark, tables_dir)
     return scoring.cosine_scores(content.score_candidates(model, _requests(spark, tables_dir)))
 
 
 def rescale_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine scores mapped onto the 1-5 star scale."""
     return scoring.rescale_scores(cosine_scores(spark, tables_dir))
 
 
 def rank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unseen candidate of each requested user, ranked."""
     model = _scoring_model(spark, tables_dir)
     ranked = content.ranked_recommendations(model, _requests(spark, tables_dir), k=None)
     return ranked.select("user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank"))
 
 
 def top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested user's 20 best-ranked unseen restaurants."""
     model = _scoring_model(spark, tables_dir)
     ranked = content.ranked_recommendations(model, _requests(spark, tables_dir), k=ranking.TOP_K)
     return ranked.select("user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank"))
 
 
 def attach_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 20 with name, stored review count, own rating and categories."""
     model = _scoring_model(spark, tables_dir)
     top = content.ranked_recommendations(model, _requests(spark, tables_dir), k=ranking.TOP_K)
     top = top.select("user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank"))
@@ -279,19 +321,23 @@ def attach_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested user's top 20 unseen restaurants with ids and details."""
     return content.recommend_content(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def recommend_content_top_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 20 for the most active content user."""
     model = _scoring_model(spark, tables_dir)
     return content.recommend_content(model, indexing.top_user(model.user_index()))
 
 
 def recommend_content_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 20 for every user with a profile."""
     return content.recommend_all_users(_scoring_model(spark, tables_dir))
 
 
 def recommended_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag counts over each requested user's top 20: the category mix."""
     return ranking.recommended_tag_counts(recommend_content(spark, tables_dir))
 
 
@@ -299,11 +345,13 @@ def recommended_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_reviewers_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers of each catalog restaurant (HyperLogLog++)."""
     in_catalog = ratings.restrict_to_catalog(_reviews(spark, tables_dir), _catalog(spark, tables_dir))
     return approx.approx_reviewers_per_item(in_catalog)
 
 
 def approx_user_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of users' in-catalog rating counts."""
     return approx.approx_activity_quantiles(ratings.ratings_per_user(_catalog_ratings(spark, tables_dir)))
 
 
@@ -361,6 +409,7 @@ def prepare_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and item factors of one ALS fit (rank 20, regParam 0.5) on the training rows."""
     prepared = _prepared(spark, tables_dir).ratings
     train = materialize(collaborative.train_rows(prepared).select("uid", "bid", "stars"))
     model = als.fit_als(train, rank=20, reg_param=0.5)
@@ -368,11 +417,13 @@ def fit_als(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean cross-validated RMSE of every grid point, the best one marked."""
     saved, _ = _als_state(spark, tables_dir)
     return saved.grid
 
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved id dictionaries of the tuned model (saving it first if needed)."""
     saved, _ = _als_state(spark, tables_dir)
     return saved.users.select(F.lit("user").alias("kind"), "key", F.col("idx").cast("int").alias("idx")).unionByName(
         saved.items.select(F.lit("item").alias("kind"), "key", F.col("idx").cast("int").alias("idx"))
@@ -380,36 +431,43 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's factors under their string ids."""
     saved, _ = _als_state(spark, tables_dir)
     return models.factor_rows(saved)
 
 
 def predict_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuned-model predictions of held-out ratings whose user and item have factors."""
     saved, prepared = _als_state(spark, tables_dir)
     return collaborative.predict_heldout(saved, prepared)
 
 
 def evaluate_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out RMSE and MAE of the tuned model and the chosen grid point."""
     saved, prepared = _als_state(spark, tables_dir)
     return collaborative.evaluate_als(saved, prepared)
 
 
 def global_mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of predicting every rating by the training mean."""
     return metrics.global_mean_baseline(_prepared(spark, tables_dir).ratings)
 
 
 def recommend_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuned-model scores of every unseen catalog restaurant for each requested user."""
     saved, prepared = _als_state(spark, tables_dir)
     return collaborative.score_unseen(saved, prepared, _requests(spark, tables_dir))
 
 
 def recommend_als_top_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuned-model scores of every unseen restaurant for the most active user."""
     saved, prepared = _als_state(spark, tables_dir)
     top = saved.users.where(F.col("idx") == 0).select(F.col("key").alias("user_id"))
     return collaborative.score_unseen(saved, prepared, top)
 
 
 def recommend_als_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best unseen restaurants by ALS score for every user, written as a table."""
     saved, prepared = _als_state(spark, tables_dir)
     users = saved.users.join(
         saved.model.userFactors.select(F.col("id").alias("idx")), "idx", "left_semi"
@@ -420,6 +478,7 @@ def recommend_als_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the content model, tuned ALS and the global mean, side by side."""
     content_row = evaluate_content(spark, tables_dir).select(F.lit("content").alias("model"), "rmse", "mae", "rows_scored")
     als_row = evaluate_als(spark, tables_dir).select(F.lit("als").alias("model"), "rmse", "mae", "rows_scored")
     mean_row = global_mean_baseline(spark, tables_dir).select(
@@ -432,6 +491,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean business table after quarantining rows with a missing or repeated id."""
     raw = tables.read_businesses(spark, tables.table_path(tables_dir, tables.BUSINESSES))
     out = new_work_dir(spark, "ingest_businesses")
     ingest.write_result(ingest.validate_businesses(raw), out)
@@ -439,6 +499,7 @@ def ingest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean review table after quarantining unusable rows and dropping repeats."""
     raw = tables.read_review_table(spark, tables.table_path(tables_dir, tables.REVIEWS))
     out = new_work_dir(spark, "ingest_reviews")
     ingest.write_result(ingest.validate_reviews(raw), out)
