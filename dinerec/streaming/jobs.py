@@ -26,6 +26,7 @@ def _model(spark: SparkSession, tables_dir: str, materialize_tables: bool = Fals
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the review feed into the clean review table; returns the table once all input is in."""
     work = new_work_dir(spark, "stream_ingest_reviews")
     source = tables.table_path(tables_dir, tables.REVIEWS)
     pipelines.ingest_reviews_stream(spark, source, f"{work}/out", f"{work}/checkpoints")
@@ -33,6 +34,7 @@ def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-user counts of in-catalog ratings; returns the counts after all input."""
     work = new_work_dir(spark, "stream_ratings_per_user")
     catalog = cat.select_catalog(_items(spark, tables_dir))
     source = tables.table_path(tables_dir, tables.REVIEWS)
@@ -41,6 +43,7 @@ def stream_ratings_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed profiles maintained as reviews arrive; returns active users' profiles after all input."""
     work = new_work_dir(spark, "stream_user_profiles")
     model = _model(spark, tables_dir)
     source = tables.table_path(tables_dir, tables.REVIEWS)
@@ -49,6 +52,7 @@ def stream_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer each request with its user's top k unseen restaurants; returns all answers."""
     work = new_work_dir(spark, "stream_recommend_requests")
     model = _model(spark, tables_dir, materialize_tables=True)
     source = tables.table_path(tables_dir, tables.REQUESTS)
