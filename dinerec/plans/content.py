@@ -263,14 +263,20 @@ def ranked_recommendations(model: ContentModel, users: DataFrame, k: int | None
 
 
 def recommend_content(model: ContentModel, users: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
-    """Each requested user's ``k`` best unseen items with ids, details and rank."""
+    """Each requested user's ``k`` best unseen items with ids, details and rank.
+
+    The user index covers every content user; it is first cut down to the
+    requested users (a broadcast semi join), so only small tables meet the
+    top-k rows.
+    """
     top = ranked_recommendations(model, users, k)
     detailed = ranking.attach_item_details(top, model.catalog)
-    user_ids = model.user_index().select("user_id", "uid")
+    targets = broadcast_if_small(ratings.target_users(users))
+    user_ids = model.user_index().join(targets, "user_id", "left_semi").select("user_id", "uid")
     item_ids = model.item_index()
     return (
-        detailed.join(user_ids, "user_id", "inner")
-        .join(item_ids, "business_id", "inner")
+        detailed.join(broadcast_if_small(user_ids), "user_id", "inner")
+        .join(broadcast_if_small(item_ids), "business_id", "inner")
         .select(
             "user_id",
             "uid",
