@@ -19,10 +19,6 @@ def model(spark):
     )
 
 
-def as_dict(df, key, value):
-    return {r[key]: r[value] for r in df.collect()}
-
-
 def test_catalog_and_tags(model):
     assert sorted(r.business_id for r in model.catalog.collect()) == ["b01", "b02", "b03", "b04", "b05", "b10", "b11"]
     tags = {(r.business_id, r.tag) for r in model.tags.collect()}
@@ -152,3 +148,40 @@ def test_cancelling_profile_is_dropped(spark):
 def test_tf_vectors_have_unit_length(model):
     sums = model.tf.groupBy("business_id").agg(F.sum(F.col("tf") * F.col("tf")).alias("s")).collect()
     assert sums and all(math.isclose(r.s, 1.0, rel_tol=1e-12) for r in sums)
+
+
+def test_empty_catalog_gives_empty_results(spark):
+    # No business is in Montréal, so the catalog is empty.
+    items = spark.createDataFrame(
+        [("e1", "n", "Toronto", 9, 3.0, "Restaurants, Pizza")],
+        "business_id STRING, name STRING, city STRING, review_count BIGINT, stars DOUBLE, categories STRING",
+    )
+    reviews = spark.createDataFrame(
+        [(f"e{i}", "ue", "e1", 4.0, i < 4) for i in range(6)],
+        "review_id STRING, user_id STRING, business_id STRING, stars DOUBLE, is_train BOOLEAN",
+    )
+    model = content.build_content_model(items, reviews, train_flag="is_train", materialize_tables=True)
+    assert model.idf.count() == 0
+    assert model.item_index().count() == 0
+    row = content.evaluate_content(model).collect()[0]
+    assert (row.rmse, row.mae, row.rows_scored) == (None, None, 0)
+    users = spark.createDataFrame([("ue",)], "user_id STRING")
+    assert content.recommend_content(model, users).count() == 0
+    from dinerec.operators import features
+
+    assert features.corpus_size(model.tag_sets).collect()[0].n_items == 0
+
+
+def test_catalog_without_the_exact_stop_tag(spark):
+    # Items pass the category filter by substring only; nothing is removed as a stop tag.
+    items = spark.createDataFrame(
+        [("s1", "n", "Montréal", 9, 3.0, "Pop-Up Restaurants, Tacos."),
+         ("s2", "n", "Montréal", 9, 3.0, "Restaurants , Tacos.")],
+        "business_id STRING, name STRING, city STRING, review_count BIGINT, stars DOUBLE, categories STRING",
+    )
+    reviews = spark.createDataFrame(
+        [("t1", "us", "s1", 4.0, True)], "review_id STRING, user_id STRING, business_id STRING, stars DOUBLE, is_train BOOLEAN"
+    )
+    model = content.build_content_model(items, reviews, train_flag="is_train")
+    tags = sorted((r.business_id, r.tag) for r in model.tags.collect())
+    assert tags == [("s1", "Pop-Up Restaurants"), ("s1", "Tacos."), ("s2", "Restaurants "), ("s2", "Tacos.")]
