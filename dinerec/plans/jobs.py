@@ -480,8 +480,12 @@ def recommend_als_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of the content model, tuned ALS and the global mean, side by side."""
     content_row = evaluate_content(spark, tables_dir).select(F.lit("content").alias("model"), "rmse", "mae", "rows_scored")
-    als_row = evaluate_als(spark, tables_dir).select(F.lit("als").alias("model"), "rmse", "mae", "rows_scored")
-    mean_row = global_mean_baseline(spark, tables_dir).select(
+    saved, prepared = _als_state(spark, tables_dir)
+    als_row = collaborative.evaluate_als(saved, prepared).select(
+        F.lit("als").alias("model"), "rmse", "mae", "rows_scored"
+    )
+    # The stored rating table of the ALS model is the global mean's input too.
+    mean_row = metrics.global_mean_baseline(prepared).select(
         F.lit("global_mean").alias("model"), "rmse", "mae", "rows_scored"
     )
     return content_row.unionByName(als_row).unionByName(mean_row)
