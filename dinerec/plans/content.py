@@ -31,7 +31,7 @@ from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, profiles, ranking, ratings, scoring
 from dinerec.operators.metrics import regression_metrics
-from dinerec.session import broadcast_if_small, materialize
+from dinerec.session import PACKED_BROADCAST_ROWS, broadcast_if_small, materialize
 
 
 class ContentModel:
@@ -255,11 +255,85 @@ def score_candidates(model: ContentModel, users: DataFrame) -> DataFrame:
     return scoring.with_scores(unseen).select("user_id", "business_id", "dot", "cos", "prediction")
 
 
+def shared_tag_pairs(model: ContentModel, targets: DataFrame) -> DataFrame:
+    """``(user_id, business_id)``: target users and scorable items sharing a weighted tag.
+
+    Only these pairs can have a non-zero dot product.  Profile postings
+    (user, tag) meet item postings (tag, item) in a join on the tag id; the
+    item postings are bounded by the catalog and broadcast after a size
+    check, so a tag carried by many items is never a shuffle key.
+    """
+    scorable = model.items.where(F.col("item_norm") > 0)
+    item_postings = scorable.select("business_id", F.explode("entries").alias("e")).where(
+        F.col("e.weight") != 0
+    ).select(F.col("e.tag_id").alias("tag_id"), "business_id")
+    profile_postings = (
+        model.profiles.where(F.col("weight") != 0)
+        .join(targets.select("user_id"), "user_id", "left_semi")
+        .join(broadcast_if_small(model.tag_ids), "tag", "inner")
+        .select("user_id", "tag_id")
+        # One user's postings in one task, so the pairs a user reaches through
+        # several tags collapse before the shuffle.
+        .repartition("user_id")
+    )
+    return profile_postings.join(broadcast_if_small(item_postings), "tag_id", "inner").select(
+        "user_id", "business_id"
+    ).distinct()
+
+
+def top_recommendations(model: ContentModel, users: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
+    """Each user's ``k`` best unseen items, exactly, without pairing users with every item.
+
+    An item sharing no weighted tag with a profile scores exactly 3.0, and
+    ties rank by business_id.  So each user's top ``k`` lies among (a) the
+    unseen items sharing a tag, scored exactly, and (b) the first ``k`` other
+    unseen scorable items in business_id order, which all score 3.0.  The
+    fill (b) comes from each user's sorted list of excluded item positions:
+    the first ``k`` positions not in it lie below ``k`` + its length.
+    """
+    targets = target_profiles(model, users)
+    scorable = model.items.where(F.col("item_norm") > 0)
+    positions = indexing.dense_index(scorable.select("business_id"), [F.col("business_id").asc()], "pos")
+    n_items = positions.count()
+    seen = ratings.user_history(model.ratings, targets)
+    shared = shared_tag_pairs(model, targets)
+    shared_unseen = shared.join(seen, ["user_id", "business_id"], "left_anti")
+    profiles = targets.select("user_id", "profile", F.col("norm").alias("profile_norm"))
+    scored = scoring.with_scores(
+        shared_unseen.join(broadcast_if_small(scorable, PACKED_BROADCAST_ROWS), "business_id", "inner").join(
+            profiles, "user_id", "inner"
+        )
+    ).select("user_id", "business_id", "prediction")
+    excluded = (
+        shared.unionByName(seen)
+        .join(broadcast_if_small(positions), "business_id", "inner")
+        .groupBy("user_id")
+        .agg(F.array_sort(F.collect_set("pos")).alias("excluded"))
+    )
+    bound = F.least(F.lit(n_items - 1), F.lit(k - 1) + F.size("excluded"))
+    window = F.when(bound >= 0, F.sequence(F.lit(0), bound)).otherwise(F.array().cast("array<int>"))
+    fill = (
+        targets.select("user_id")
+        .join(excluded, "user_id", "left")
+        .select("user_id", F.coalesce("excluded", F.array().cast("array<int>")).alias("excluded"))
+        .select("user_id", F.explode(F.slice(F.array_except(window, F.col("excluded")), 1, k)).alias("pos"))
+        .join(broadcast_if_small(positions), "pos", "inner")
+        .select("user_id", "business_id", F.lit(3.0).alias("prediction"))
+    )
+    ranked = ranking.rank_scores(scored.unionByName(fill))
+    return ranking.top_k(ranked, k)
+
+
 def ranked_recommendations(model: ContentModel, users: DataFrame, k: int | None = ranking.TOP_K) -> DataFrame:
-    """``(user_id, business_id, prediction, rank)``: each user's ranked unseen items, cut at ``k``."""
+    """``(user_id, business_id, prediction, rank)``: each user's ranked unseen items, cut at ``k``.
+
+    With a ``k`` only the candidates that can reach the top ``k`` are formed
+    (``top_recommendations``); without one every unseen item is scored.
+    """
+    if k is not None:
+        return top_recommendations(model, users, k)
     scored = score_candidates(model, users)
-    ranked = ranking.rank_scores(scored.select("user_id", "business_id", "prediction"))
-    return ranking.top_k(ranked, k) if k is not None else ranked
+    return ranking.rank_scores(scored.select("user_id", "business_id", "prediction"))
 
 
 def recommend_content(model: ContentModel, users: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
