@@ -294,7 +294,6 @@ def top_recommendations(model: ContentModel, users: DataFrame, k: int = ranking.
     targets = target_profiles(model, users)
     scorable = model.items.where(F.col("item_norm") > 0)
     positions = indexing.dense_index(scorable.select("business_id"), [F.col("business_id").asc()], "pos")
-    n_items = positions.count()
     seen = ratings.user_history(model.ratings, targets)
     shared = shared_tag_pairs(model, targets)
     shared_unseen = shared.join(seen, ["user_id", "business_id"], "left_anti")
@@ -310,8 +309,8 @@ def top_recommendations(model: ContentModel, users: DataFrame, k: int = ranking.
         .groupBy("user_id")
         .agg(F.array_sort(F.collect_set("pos")).alias("excluded"))
     )
-    bound = F.least(F.lit(n_items - 1), F.lit(k - 1) + F.size("excluded"))
-    window = F.when(bound >= 0, F.sequence(F.lit(0), bound)).otherwise(F.array().cast("array<int>"))
+    # Positions past the last item find no item in the join below and drop out.
+    window = F.sequence(F.lit(0), F.lit(k - 1) + F.size("excluded"))
     fill = (
         targets.select("user_id")
         .join(excluded, "user_id", "left")
