@@ -62,6 +62,7 @@ class ContentModel:
         self._profile_rule = profile_rule
         self._train_flag = train_flag
         self._materialize = materialize_tables
+        self._held: list[DataFrame] = []
         keep = self._keep
         self.catalog = keep(cat.select_catalog(items, city, min_reviews, category_text))
         self.tag_sets = keep(feat.item_tag_sets(self.catalog, stop_tags))
@@ -71,7 +72,17 @@ class ContentModel:
         self.tf = feat.item_tf(self.tagged)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return _cached(df) if self._materialize else df
+        if not self._materialize:
+            return df
+        cached = _cached(df)
+        self._held.append(cached)
+        return cached
+
+    def release(self) -> None:
+        """Drop the cached tables; call once every result built from the model is written."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     @cached_property
     def rows(self) -> DataFrame:

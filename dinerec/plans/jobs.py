@@ -545,6 +545,7 @@ def content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = content.target_profiles(model, requests).select("user_id")
     vocabulary = feat.vocabulary_list(feat.tag_vocabulary(model.tags))
     profiles.export_profiles(model.profiles, targets, vocabulary).write.parquet(f"{out}/target_profiles")
+    model.release()
     return recommendations
 
 

@@ -57,4 +57,5 @@ def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     model = _model(spark, tables_dir, materialize_tables=True)
     source = tables.table_path(tables_dir, tables.REQUESTS)
     pipelines.recommend_requests_stream(spark, source, model, f"{work}/out", f"{work}/checkpoint")
+    model.release()
     return pipelines.read_answers(spark, f"{work}/out")
