@@ -338,7 +338,10 @@ def recommend_content_all_users(spark: SparkSession, tables_dir: str) -> DataFra
 
 def recommended_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag counts over each requested user's top 20: the category mix."""
-    return ranking.recommended_tag_counts(recommend_content(spark, tables_dir))
+    # Only the recommended rows' categories matter, so the ids are not attached.
+    model = _scoring_model(spark, tables_dir)
+    top = content.ranked_recommendations(model, _requests(spark, tables_dir), k=ranking.TOP_K)
+    return ranking.recommended_tag_counts(ranking.attach_item_details(top, model.catalog))
 
 
 # ---------------------------------------------------------------- approximate statistics
