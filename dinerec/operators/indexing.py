@@ -4,7 +4,8 @@ MLlib's ``StringIndexer`` collects every label to the driver, and a global
 ``row_number()`` runs in a single task.  ``dense_index`` instead sorts with a
 range shuffle, fixes the sorted table with a checkpoint, counts the rows of
 each sorted partition (one small row per partition), and adds each
-partition's running offset to the row's position inside it.  The order is the
+partition's running offset to the row's position inside it.  Only a table
+counted to be small is numbered in one task.  The order is the
 one ``StringIndexer`` uses: frequency descending, then label ascending.
 """
 
@@ -13,17 +14,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinerec.session import materialize
+from dinerec.session import count_at_most, materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
-def dense_index(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+# Tables counted to hold at most this many rows are numbered in one task.
+SMALL_INDEX_ROWS = 100_000
+
+
+def dense_index(
+    df: DataFrame, order: list[Column], name: str, small_rows: int = SMALL_INDEX_ROWS
+) -> DataFrame:
     """Add ``name``: the 0-based position of each row of ``df`` in ``order``.
 
     ``order`` must be a total order over the rows of ``df`` (end it with a
-    unique key) so that the positions are reproducible.
+    unique key) so that the positions are reproducible.  A table counted to
+    hold at most ``small_rows`` rows is numbered by one ordered window, a
+    bounded single task whose result is the same if it is recomputed; larger
+    tables take the distributed path.
     """
+    if count_at_most(df, small_rows) <= small_rows:
+        window = Window.orderBy(*order)
+        return df.withColumn(name, (F.row_number().over(window) - 1).cast("int"))
     ordered = materialize(
         df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     )

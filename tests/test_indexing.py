@@ -16,7 +16,7 @@ def test_dense_index_spans_partitions(spark):
             F.concat(F.lit("k"), F.lpad(F.col("id").cast("string"), 5, "0")).alias("key"),
             (F.col("id") % 13).alias("n"),
         )
-        out = indexing.dense_index(df, [F.col("n").desc(), F.col("key").asc()], "idx").collect()
+        out = indexing.dense_index(df, [F.col("n").desc(), F.col("key").asc()], "idx", small_rows=10).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     expected = sorted(((r.n, r.key) for r in out), key=lambda t: (-t[0], t[1]))
@@ -28,3 +28,10 @@ def test_dense_index_spans_partitions(spark):
 def test_dense_index_of_empty_table(spark):
     df = spark.createDataFrame([], "key STRING")
     assert indexing.dense_index(df, [F.col("key").asc()], "idx").count() == 0
+
+
+def test_small_and_distributed_paths_agree(spark):
+    df = spark.range(0, 300, numPartitions=5).select((F.col("id") * 7 % 300).alias("v"))
+    small = {r.v: r.idx for r in indexing.dense_index(df, [F.col("v").asc()], "idx").collect()}
+    large = {r.v: r.idx for r in indexing.dense_index(df, [F.col("v").asc()], "idx", small_rows=5).collect()}
+    assert small == large == {v: v for v in range(300)}

@@ -29,6 +29,8 @@ def test_review_scan_reads_only_used_columns(spark, medium_dir):
 def test_ranking_window_is_partitioned_by_user(spark, medium_dir):
     text = plan_text(jobs.recommend_content_all_users(spark, medium_dir))
     windows = [line for line in text.splitlines() if "Window [row_number()" in line]
-    assert windows and all("windowspecdefinition(user_id#" in line for line in windows)
+    # The ranking window orders by the rounded prediction (_w0): it must be per user.
+    ranking = [line for line in windows if "_w0" in line]
+    assert ranking and all("windowspecdefinition(user_id#" in line for line in ranking)
     # A per-user limit runs before any shuffle of the ranked rows.
     assert "WindowGroupLimit [user_id#" in text
