@@ -13,7 +13,9 @@ Model, step by step:
   users with at least 5 such rows, split 80/20 by a hash of review_id;
 * item vectors: ``tf(i, t) * idf(t)`` for items that still have a rating;
 * profiles: sum of ``polarity * tf`` over each user's training rows;
-* prediction: ``3 + 2 * cos(item vector, profile)``.
+* prediction: ``3 + 2 * cos(item vector, profile)``;
+* top k: the unseen items sharing a weighted tag, scored, plus the first k
+  other unseen items by business_id, which all score exactly 3.0.
 """
 
 from __future__ import annotations
