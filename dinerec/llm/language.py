@@ -6,9 +6,11 @@ language; an unseen word falls back to its longest known character n-grams.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,32 +33,34 @@ _WORD = regex.compile(r"\p{L}+")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams, one row each."""
+    """Log frequencies per language of words and of character n-grams; models compare by name."""
 
-    languages: tuple[str, ...]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    name: str
+    languages: tuple[str, ...] = field(compare=False)
+    words: dict[str, tuple[float, ...]] = field(compare=False, repr=False)
+    grams: dict[str, tuple[float, ...]] = field(compare=False, repr=False)
 
-    def score(self, word: str) -> np.ndarray:
+    def score(self, word: str) -> Sequence[float]:
         """Evidence of one lower-case word for each language."""
         known = self.words.get(word)
-        if known is not None:
+        if known:
             return known
         edged = f" {word} "
+        lookup = self.grams.get
         for size in range(min(LONGEST_GRAM, len(edged)), 0, -1):
-            found = [self.grams[g] for g in (edged[i : i + size] for i in range(len(edged) - size + 1)) if g in self.grams]
+            found = [logs for i in range(len(edged) - size + 1) if (logs := lookup(edged[i : i + size]))]
             if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages))
+                return [sum(logs) / len(found) for logs in zip(*found, strict=True)]
+        return [0.0] * len(self.languages)
 
 
-def _log_shares(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _log_shares(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ...]]:
     """Smoothed log share of each key in each language, centred so that languages compare."""
     if not counts:
         return {}
     table = np.array(list(counts.values())) + 0.5
     logs = np.log(table / table.sum(axis=0))
-    return dict(zip(counts, logs - logs.mean(axis=1, keepdims=True), strict=True))
+    return dict(zip(counts, map(tuple, (logs - logs.mean(axis=1, keepdims=True)).tolist()), strict=True))
 
 
 def build_model(word_counts: Iterable[tuple[str, str, int]]) -> LanguageModel:
@@ -73,7 +77,7 @@ def build_model(word_counts: Iterable[tuple[str, str, int]]) -> LanguageModel:
             for i in range(len(edged) - size + 1):
                 grams[edged[i : i + size]][column[language]] += count
     grams = {gram: logs for level in by_size for gram, logs in _log_shares(level).items()}
-    return LanguageModel(languages, _log_shares(words), grams)
+    return LanguageModel(uuid.uuid4().hex, languages, _log_shares(words), grams)
 
 
 def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, model_words: int = MODEL_WORDS) -> LanguageModel:
@@ -128,6 +132,12 @@ class _WordScores(dict):
         return self.model.languages[best], float(likelihood[best] / likelihood.sum())
 
 
+@lru_cache(maxsize=1)
+def _word_scores(model: LanguageModel) -> _WordScores:
+    """The word scores of ``model``, shared by the tasks that run in one Python worker."""
+    return _WordScores(model)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict each document's language from its whole text alone.
 
@@ -141,7 +151,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = _WordScores(model)
+        scores = _word_scores(model)
         for batch in batches:
             found = [scores.predict(text.as_py() or "") for text in batch.column(1)]
             yield pa.record_batch(
