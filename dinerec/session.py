@@ -106,16 +106,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def removed_with_session(spark: SparkSession, folder: str) -> str:
+    """Have a folder that this run creates removed when the session's file system closes."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path.getParent())
+    system.deleteOnExit(path)
+    return folder
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return the table read back.
 
     For intermediate results that are read more than once: columnar and compressed,
-    and safe from lost executors.  The folder is new for each call and is removed
-    when the session's file system closes.
+    safe from lost executors, and removed with the session.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(removed_with_session(spark, path))
