@@ -47,7 +47,7 @@ def measure(text: str) -> tuple[int, ...]:
     """The ``MEASURES`` of one whole text; words are separated by ASCII white space."""
     data = text.encode()
     words = data.split()
-    count_of = lambda characters: len(data) - len(data.translate(None, characters))
+    count_of = lambda characters: len(data) - len(data.translate(None, characters))
     lines = [line for line in data.split(b"\n") if line.strip()]
     return (
         len(words),
@@ -105,7 +105,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in RATIOS)]
     by_language = groups.groupBy("lang").agg(*merged)
     overall = groups.agg(*merged)
-    level = lambda table, prefix, *keys: table.select(*keys, F.struct("n", *RATIOS).alias(prefix))
+    level = lambda table, prefix, *keys: table.select(*keys, F.struct("n", *RATIOS).alias(prefix))
     chosen = (
         level(groups, "own", "lang", "source")
         .join(level(by_language, "language", "lang"), "lang")

@@ -149,7 +149,7 @@ def near_links(nodes: DataFrame, radius: int) -> DataFrame:
     block_rows = min(BLOCK_ROWS, max(1, sum(histogram.values()) // MIN_BLOCKS))
     blocks = [-(-histogram.get(ones, 0) // block_rows) for ones in range(65)]
     first = [sum(blocks[:ones]) for ones in range(66)]
-    at = lambda ones: F.element_at(F.array(*map(F.lit, first)), ones + 1)
+    at = lambda ones: F.element_at(F.array(*map(F.lit, first)), ones + 1)
     ones = F.col("ones")
     paired = (
         counted.withColumn("block", at(ones) + F.pmod(F.xxhash64("fingerprint"), at(ones + 1) - at(ones)).cast("int"))

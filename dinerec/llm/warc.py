@@ -66,7 +66,7 @@ def parse_record(member: bytes) -> dict[str, object]:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http_head, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     http_fields = dict(line.split(": ", 1) for line in http_head.decode().split("\r\n")[1:])
-    number = lambda name: int(fields[name]) if name in fields else None
+    number = lambda name: int(fields[name]) if name in fields else None
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": number("Page-ID"),
