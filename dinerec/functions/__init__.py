@@ -4,8 +4,7 @@ from dinerec.functions.ratings import hash_bucket, is_train, polarity, truncate_
 from dinerec.functions.tags import STOP_TAGS, tag_set, tag_tokens
 from dinerec.functions.vectors import (
     ZERO_TOLERANCE,
-    dense_dot,
-    densify,
+    sparse_dot,
     entries_norm,
     float_dot,
     pack_entries,
@@ -15,8 +14,7 @@ from dinerec.functions.vectors import (
 __all__ = [
     "STOP_TAGS",
     "ZERO_TOLERANCE",
-    "dense_dot",
-    "densify",
+    "sparse_dot",
     "entries_norm",
     "float_dot",
     "hash_bucket",

@@ -1,9 +1,8 @@
-"""Vector expressions: packed sparse item vectors, dense profiles, factor dot products.
+"""Vector expressions: packed item vectors, sparse profiles, factor dot products.
 
-Tags get dense integer ids in tag order.  Item vectors are packed as short
-``ARRAY<STRUCT<tag_id INT, weight DOUBLE>>`` sorted by tag id; profiles as
-dense ``ARRAY<DOUBLE>`` indexed by tag id, so a dot product reads each
-profile weight in constant time.  Sorting the packed arrays makes every
+Item vectors are packed as short ``ARRAY<STRUCT<tag STRING, weight DOUBLE>>``
+sorted by tag, and profiles as maps from a user's own tags to their weights, so
+neither grows with the vocabulary.  Sorting the packed arrays makes every
 floating-point sum run in the same order, so scores do not depend on
 partitioning.
 """
@@ -36,21 +35,12 @@ def entries_norm(entries: Column) -> Column:
     )
 
 
-def densify(entries: Column, size: Column) -> Column:
-    """A packed ``(tag_id, weight)`` array as a dense array of ``size`` weights, absent ids 0."""
-    weights = F.map_from_entries(entries)
-    return F.transform(
-        F.sequence(F.lit(0), size - F.lit(1)),
-        lambda i: F.coalesce(F.element_at(weights, i), F.lit(0.0)),
-    )
-
-
-def dense_dot(entries: Column, dense: Column) -> Column:
-    """Dot product of a packed ``(tag_id, weight)`` array with a dense weight array."""
+def sparse_dot(entries: Column, profile: Column) -> Column:
+    """Dot product of a packed entry array with a map of weights; absent tags weigh 0."""
     return F.aggregate(
         entries,
         F.lit(0.0),
-        lambda acc, e: acc + e["weight"] * F.element_at(dense, e["tag_id"] + F.lit(1)),
+        lambda acc, e: acc + e["weight"] * F.coalesce(F.element_at(profile, e["tag"]), F.lit(0.0)),
     )
 
 

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerec.functions.tags import STOP_TAGS, tag_set
-
-# Most tag columns a wide export may have.
-MAX_WIDE_COLUMNS = 10_000
+from dinerec.session import broadcast_if_small
 
 
 def item_tag_sets(catalog: DataFrame, stop_tags: Sequence[str] = STOP_TAGS, sep: str = ",") -> DataFrame:
@@ -82,30 +80,36 @@ def item_tf(tag_sets: DataFrame) -> DataFrame:
 def item_tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
     """``(business_id, tag, weight)`` with ``weight = tf * idf``, not normalised again.
 
-    The IDF table has one row per vocabulary tag, so it is broadcast.
+    The IDF table has one row per vocabulary tag and is broadcast after a size check.
     """
-    return tf.join(F.broadcast(idf.select("tag", "idf")), "tag", "inner").select(
+    return tf.join(broadcast_if_small(idf.select("tag", "idf")), "tag", "inner").select(
         "business_id", "tag", (F.col("tf") * F.col("idf")).alias("weight")
     )
 
 
-def vocabulary_list(vocabulary: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> list[str]:
-    """The vocabulary as a sorted Python list, for wide exports only.
+def vocabulary_list(vocabulary: DataFrame) -> list[str]:
+    """The vocabulary as a sorted Python list, for wide exports only: it names their columns."""
+    return [r["tag"] for r in vocabulary.orderBy("tag").collect()]
+
+
+def wide_names(vocabulary: list[str], key: str) -> list[str]:
+    """Column names of a wide export: the tags themselves, numbered where case alone tells them apart.
 
-    Refuses a vocabulary larger than ``max_columns``: a table that wide is
-    not a useful export and would not fit a row.
+    Column names ignore case, tags do not: of ``Bars`` and ``bars`` the second
+    becomes ``bars (2)``.  ``key`` is the name of the export's key column.
     """
-    values = [r["tag"] for r in vocabulary.orderBy("tag").limit(max_columns + 1).collect()]
-    if len(values) > max_columns:
-        raise ValueError(f"vocabulary has more than {max_columns} tags; too wide to export")
-    return values
+    taken = {key.lower()}
+    names = []
+    for tag in vocabulary:
+        name, number = tag, 2
+        while name.lower() in taken:
+            name, number = f"{tag} ({number})", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
 
 
 def multi_hot(tags: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Wide 0/1 table: one row per tagged item, one column per vocabulary tag."""
-    return (
-        tags.groupBy("business_id")
-        .pivot("tag", vocabulary)
-        .agg(F.count(F.lit(1)))
-        .fillna(0)
-    )
+    """Wide 0/1 table: one row per tagged item, one column per vocabulary tag (see ``wide_names``)."""
+    wide = tags.groupBy("business_id").pivot("tag", vocabulary).agg(F.count(F.lit(1)))
+    return wide.toDF("business_id", *wide_names(vocabulary, "business_id")).fillna(0)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerec.functions.ratings import polarity
-from dinerec.functions.vectors import ZERO_TOLERANCE, densify, entries_norm, pack_entries, snap_zero
+from dinerec.functions.vectors import ZERO_TOLERANCE, entries_norm, pack_entries, snap_zero
+from dinerec.operators.features import wide_names
 from dinerec.session import broadcast_if_small
 
 
@@ -39,22 +40,15 @@ def user_profiles(train: DataFrame, tf: DataFrame, threshold: int = 2) -> DataFr
     return rows.groupBy("user_id", "tag").agg(snap_zero(F.sum("w")).alias("weight"))
 
 
-def profile_summary(profiles: DataFrame, tag_ids: DataFrame) -> DataFrame:
-    """Per user: dense ``profile`` (indexed by tag id), Euclidean ``norm``, ``n_tags``.
-
-    ``tag_ids`` is ``(tag, tag_id)`` with ids 0..V-1 over the vocabulary; it is
-    bounded by the number of distinct tags and broadcast after a size check.
-    """
-    # The vocabulary size, one number, fixes the length of every dense profile.
-    size = F.lit(tag_ids.count()).cast("int")
-    keyed = profiles.join(broadcast_if_small(tag_ids), "tag", "inner")
-    packed = keyed.groupBy("user_id").agg(
-        pack_entries("tag_id", "weight", "tag_id").alias("entries"),
+def profile_summary(profiles: DataFrame) -> DataFrame:
+    """Per user: ``profile`` (a map of the user's own tags to weights), Euclidean ``norm``, ``n_tags``."""
+    packed = profiles.groupBy("user_id").agg(
+        pack_entries("tag", "weight").alias("entries"),
         F.count(F.when(F.abs("weight") > ZERO_TOLERANCE, True)).cast("int").alias("n_tags"),
     )
     return packed.select(
         "user_id",
-        densify(F.col("entries"), size).alias("profile"),
+        F.map_from_entries("entries").alias("profile"),
         entries_norm(F.col("entries")).alias("norm"),
         "n_tags",
     )
@@ -75,12 +69,13 @@ def drop_empty_profiles(
     if rule == "zero_norm":
         return summary.where(F.col("norm") > F.lit(tolerance))
     if rule == "signed_sum":
-        total = F.aggregate(F.col("profile"), F.lit(0.0), lambda acc, w: acc + w)
+        total = F.aggregate(F.map_values("profile"), F.lit(0.0), lambda acc, w: acc + w)
         return summary.where(F.abs(total) > F.lit(tolerance))
     raise ValueError(f"unknown profile rule: {rule!r}")
 
 
 def export_profiles(profiles: DataFrame, users: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Wide profile table of ``users``: one column per vocabulary tag, absent tags 0."""
+    """Wide profile table of ``users``: one column per vocabulary tag (see ``wide_names``), absent tags 0."""
     chosen = profiles.join(broadcast_if_small(users.select("user_id").distinct()), "user_id", "left_semi")
-    return chosen.groupBy("user_id").pivot("tag", vocabulary).agg(F.first("weight")).fillna(0.0)
+    wide = chosen.groupBy("user_id").pivot("tag", vocabulary).agg(F.first("weight"))
+    return wide.toDF("user_id", *wide_names(vocabulary, "user_id")).fillna(0.0)

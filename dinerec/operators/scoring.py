@@ -1,37 +1,36 @@
-"""Cosine scoring of (user, item) pairs and candidate generation.
+"""Cosine scoring of (user, item) pairs, and pairing users with items in blocks.
 
 Scores need each pair's two whole vectors: the item's TF-IDF entries (a short
-array of ``(tag_id, weight)``, bounded by the tags of one item) and the user's
-dense profile (one weight per vocabulary tag).  Both are packed once per item
-and once per user, so scoring a pair is one expression evaluated in the JVM,
-reading one profile weight per item tag, with no per-tag join and no Python.
-
-Candidate generation pairs target users with every scorable item.  The item
-side is bounded by the catalog; when its size is checked to be small it is
-broadcast and the user side is never shuffled.  Larger catalogs are cut into
-blocks by a hash of ``business_id`` and each user is joined block by block.
+array, bounded by the tags of one item) and the user's profile (a map of the
+user's own tags).  Both are packed once, so scoring a pair is one expression
+evaluated in the JVM, with no per-tag join and no Python.
+
+Candidates are formed in blocks: items are packed into blocks of bounded size,
+and a user meets a block in one row that also holds the user's rated items of
+that block.  A top-k ranking scores, sorts and cuts inside that row, so only
+``k`` items per user and block are ever shuffled.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinerec.functions.vectors import dense_dot, entries_norm, pack_entries, snap_zero
-from dinerec.session import PACKED_BROADCAST_ROWS, broadcast_if_small, count_at_most
+from dinerec.functions.vectors import entries_norm, pack_entries, snap_zero, sparse_dot
+from dinerec.session import broadcast_if_small
 
+# Expected items of one block, and users that meet a block in one task.
+BLOCK_ITEMS = 1024
+BLOCK_USERS = 4096
 
-def pack_item_vectors(vectors: DataFrame, key: str = "tag") -> DataFrame:
-    """``(business_id, entries, item_norm)`` from long ``(business_id, key, weight)`` rows.
 
-    With ``key='tag_id'`` the entries are ``(tag_id, weight)`` pairs ready for
-    scoring against dense profiles.
-    """
+def pack_item_vectors(vectors: DataFrame) -> DataFrame:
+    """``(business_id, entries, item_norm)`` from long ``(business_id, tag, weight)`` rows."""
     return (
         vectors.groupBy("business_id")
-        .agg(pack_entries(key, "weight", key).alias("entries"))
+        .agg(pack_entries("tag", "weight").alias("entries"))
         .withColumn("item_norm", entries_norm(F.col("entries")))
     )
 
@@ -39,12 +38,12 @@ def pack_item_vectors(vectors: DataFrame, key: str = "tag") -> DataFrame:
 def with_scores(pairs: DataFrame) -> DataFrame:
     """Add ``dot``, ``cos`` and ``prediction`` to pairs carrying both packed vectors.
 
-    ``pairs`` needs ``entries`` (tag id, weight), ``item_norm``, ``profile``
-    (dense, indexed by tag id) and ``profile_norm``.
+    ``pairs`` needs ``entries`` (tag, weight), ``item_norm``, ``profile``
+    (a map of tags to weights) and ``profile_norm``.
     A pair sharing no tag has dot 0 and prediction exactly 3.0; a zero item
     norm gives a NULL cosine.
     """
-    dot = snap_zero(dense_dot(F.col("entries"), F.col("profile")))
+    dot = snap_zero(sparse_dot(F.col("entries"), F.col("profile")))
     cos = snap_zero(F.try_divide(F.col("dot"), F.col("item_norm") * F.col("profile_norm")))
     return (
         pairs.withColumn("dot", dot)
@@ -67,7 +66,7 @@ def pair_vectors(pairs: DataFrame, profiles: DataFrame, items: DataFrame) -> Dat
     after a size check.
     """
     users = profiles.select("user_id", "profile", F.col("norm").alias("profile_norm"))
-    joined = pairs.join(broadcast_if_small(items, PACKED_BROADCAST_ROWS), "business_id", "inner").join(
+    joined = pairs.join(broadcast_if_small(items), "business_id", "inner").join(
         users, "user_id", "inner"
     )
     return with_scores(joined)
@@ -83,35 +82,77 @@ def rescale_scores(cosines: DataFrame) -> DataFrame:
     return cosines.select("user_id", "business_id", rescale(F.col("cos")).alias("prediction"))
 
 
-def candidate_pairs(
-    users: DataFrame,
-    items: DataFrame,
-    max_broadcast_rows: int = PACKED_BROADCAST_ROWS,
-) -> DataFrame:
-    """Every (user row, item row) combination, generated block by block.
+def pair_with_blocks(users: DataFrame, items: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Every user row with every block of items: the columns of ``users``, ``items`` and ``seen``.
+
+    ``items`` (with ``business_id``) are hashed into blocks of about
+    ``BLOCK_ITEMS``; ``seen`` holds the items of the block that ``history``
+    (user_id, business_id) has for the user, so no array grows with the catalog.
+    Users and blocks meet on the block and a hash of the user, so neither a large
+    catalog nor many users pile up under one key.
+    """
+    blocks = -(-items.count() // BLOCK_ITEMS) or 1
+    buckets = -(-users.count() // BLOCK_USERS) or 1
+    block = F.pmod(F.xxhash64("business_id"), F.lit(blocks)).alias("_block")
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    packed = (
+        items.groupBy(block)
+        .agg(F.collect_list(F.struct(*items.columns)).alias("items"))
+        .withColumn("_bucket", numbers(buckets))
+    )
+    keyed = users.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))).withColumn("_block", numbers(blocks))
+    nothing = F.array().cast("array<string>")
+    if history is None:
+        keyed = keyed.withColumn("seen", nothing)
+    else:
+        seen = history.groupBy("user_id", block).agg(F.collect_set("business_id").alias("seen"))
+        keyed = keyed.join(seen, ["user_id", "_block"], "left").withColumn("seen", F.coalesce("seen", nothing))
+    return keyed.join(packed, ["_block", "_bucket"]).drop("_block", "_bucket")
+
+
+def unseen_items() -> Column:
+    """The items of a block row that its user has not rated."""
+    return F.filter("items", lambda item: ~F.array_contains(F.col("seen"), item["business_id"]))
+
 
-    Items are cut into ``ceil(n_items / max_broadcast_rows)`` blocks by a
-    hash of business_id.  With one block the item side is broadcast and each
-    user partition meets it locally; with more, each user row is repeated once
-    per block and the two sides meet in a shuffled equi-join on the block.
+def candidate_pairs(users: DataFrame, items: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Every (user row, item row) combination that ``history`` does not hold."""
+    rows = pair_with_blocks(users, items, history).select(*users.columns, F.explode(unseen_items()).alias("_item"))
+    return rows.select(*users.columns, "_item.*")
+
+
+def cosine_predictions(items: Column) -> Column:
+    """``(business_id, prediction)`` of packed items for the row's ``profile`` and ``profile_norm``, as ``with_scores``.
+
+    Each step is an array of its own, so no dot product is computed twice.
     """
-    n_items = count_at_most(items, max_broadcast_rows)
-    if n_items <= max_broadcast_rows:
-        return users.join(F.broadcast(items), how="inner")
-    total = items.count()
-    blocks = math.ceil(total / max_broadcast_rows)
-    keyed_items = items.withColumn("_block", F.pmod(F.xxhash64("business_id"), F.lit(blocks)))
-    keyed_users = users.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")))
-    return keyed_users.join(keyed_items, "_block", "inner").drop("_block")
+    dots = F.transform(
+        items, lambda i: F.struct(i["business_id"].alias("business_id"), i["item_norm"].alias("norm"), sparse_dot(i["entries"], F.col("profile")).alias("dot"))
+    )
+    cosines = F.transform(
+        dots,
+        lambda i: F.struct(i["business_id"].alias("business_id"), (snap_zero(i["dot"]) / (i["norm"] * F.col("profile_norm"))).alias("cos")),
+    )
+    return F.transform(cosines, lambda i: F.struct(i["business_id"].alias("business_id"), rescale(snap_zero(i["cos"])).alias("prediction")))
 
 
-def seen_sets(history: DataFrame) -> DataFrame:
-    """``(user_id, seen)``: each user's rated items as one array.
+def best_of_blocks(pairs: DataFrame, predict: Callable[[Column], Column], k: int, decimals: int | None) -> DataFrame:
+    """``(user_id, business_id, prediction)``: the ``k`` best unseen items of every block row.
 
-    The array is bounded by the number of catalog items, whatever the number
-    of the user's reviews.
+    ``predict`` turns an array of items into ``(business_id, prediction)``.  The
+    order is that of the final ranking, so a user's overall best ``k`` are among
+    these rows, ties included.
     """
-    return history.groupBy("user_id").agg(F.collect_set("business_id").alias("seen"))
+    key = lambda i: -(i["prediction"] if decimals is None else F.round(i["prediction"], decimals))
+    ordered = F.array_sort(
+        F.transform(
+            predict(unseen_items()),
+            lambda i: F.struct(key(i).alias("key"), i["business_id"].alias("business_id"), i["prediction"].alias("prediction")),
+        )
+    )
+    return pairs.select("user_id", F.explode(F.slice(ordered, 1, k)).alias("_best")).select(
+        "user_id", "_best.business_id", "_best.prediction"
+    )
 
 
 def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerec.functions.vectors import float_dot
@@ -113,39 +113,42 @@ def evaluate_als(saved: models.SavedModel, prepared: DataFrame) -> DataFrame:
     return regression_metrics(predict_heldout(saved, prepared)).select("*", *best_point(saved))
 
 
+def _scoring_sides(saved: models.SavedModel, prepared: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requested users' factors, the item factors and the users' rated items."""
+    targets = ratings.target_users(users)
+    user_ids = saved.users.select(F.col("key").alias("user_id"), F.col("idx").alias("uid"))
+    user_factors = saved.model.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("uf"))
+    item_ids = saved.items.select(F.col("key").alias("business_id"), F.col("idx").alias("bid"))
+    item_factors = saved.model.itemFactors.select(F.col("id").alias("bid"), F.col("features").alias("itf"))
+    return (
+        user_ids.join(targets, "user_id", "left_semi").join(user_factors, "uid").select("user_id", "uid", "uf"),
+        item_ids.join(item_factors, "bid").select("business_id", "bid", "itf"),
+        prepared.join(targets, "user_id", "left_semi").select("user_id", "business_id"),
+    )
+
+
 def score_unseen(saved: models.SavedModel, prepared: DataFrame, users: DataFrame) -> DataFrame:
     """``(user_id, uid, business_id, bid, prediction)`` for every unseen item with a factor.
 
     ``users`` names target users (``user_id``), matched exactly.  A user
-    without a factor gives no rows.  Each user row carries its factor vector
-    and its set of rated items; the item factors are bounded by the catalog
-    and meet the users block by block (see ``scoring.candidate_pairs``).
+    without a factor gives no rows.
     """
-    targets = ratings.target_users(users)
-    user_ids = saved.users.select(F.col("key").alias("user_id"), F.col("idx").alias("uid"))
-    user_factors = (
-        user_ids.join(targets, "user_id", "left_semi")
-        .join(saved.model.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("uf")), "uid")
-    )
-    seen = scoring.seen_sets(
-        prepared.join(targets, "user_id", "left_semi").select("user_id", "business_id").distinct()
-    )
-    user_side = user_factors.join(seen, "user_id", "left").select(
-        "user_id", "uid", "uf", F.coalesce(F.col("seen"), F.array().cast("array<string>")).alias("seen")
-    )
-    item_side = saved.items.select(F.col("key").alias("business_id"), F.col("idx").alias("bid")).join(
-        saved.model.itemFactors.select(F.col("id").alias("bid"), F.col("features").alias("itf")), "bid"
-    )
-    pairs = scoring.candidate_pairs(user_side, item_side)
-    return pairs.where(~F.array_contains(F.col("seen"), F.col("business_id"))).select(
+    return scoring.candidate_pairs(*_scoring_sides(saved, prepared, users)).select(
         "user_id", "uid", "business_id", "bid", float_dot(F.col("uf"), F.col("itf")).alias("prediction")
     )
 
 
+def _factor_predictions(items: Column) -> Column:
+    """``(business_id, prediction)`` of items with factors for the row's user factor ``uf``."""
+    return F.transform(
+        items, lambda i: F.struct(i["business_id"].alias("business_id"), float_dot(F.col("uf"), i["itf"]).alias("prediction"))
+    )
+
+
 def recommend_top(saved: models.SavedModel, prepared: DataFrame, users: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
     """``(user_id, business_id, prediction, rank)``: each user's ``k`` best unseen items."""
-    scored = score_unseen(saved, prepared, users).select("user_id", "business_id", "prediction")
-    ranked = ranking.rank_scores(scored, decimals=None)
-    return ranking.top_k(ranked, k).select(
+    pairs = scoring.pair_with_blocks(*_scoring_sides(saved, prepared, users))
+    best = scoring.best_of_blocks(pairs, _factor_predictions, k, decimals=None)
+    return ranking.top_k(ranking.rank_scores(best, decimals=None), k).select(
         "user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank")
     )

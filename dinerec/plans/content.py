@@ -14,8 +14,8 @@ Model, step by step:
 * item vectors: ``tf(i, t) * idf(t)`` for items that still have a rating;
 * profiles: sum of ``polarity * tf`` over each user's training rows;
 * prediction: ``3 + 2 * cos(item vector, profile)``;
-* top k: the unseen items sharing a weighted tag, scored, plus the first k
-  other unseen items by business_id, which all score exactly 3.0.
+* top k: items in blocks, scored, sorted and cut per user and block before
+  the final ranking.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, profiles, ranking, ratings, scoring
 from dinerec.operators.metrics import regression_metrics
-from dinerec.session import PACKED_BROADCAST_ROWS, broadcast_if_small, materialize
+from dinerec.session import broadcast_if_small, materialize
 
 
 class ContentModel:
@@ -112,16 +112,10 @@ class ContentModel:
         rated_tf = self.tf.join(self.rated_items.select("business_id"), "business_id", "left_semi")
         return self._keep(feat.item_tfidf(rated_tf, self.idf))
 
-    @cached_property
-    def tag_ids(self) -> DataFrame:
-        """tag, tag_id: dense ids 0..V-1 over the vocabulary, in tag order."""
-        return indexing.dense_index(feat.tag_vocabulary(self.tags), [F.col("tag").asc()], "tag_id")
-
     @cached_property
     def items(self) -> DataFrame:
-        """business_id, entries (tag_id, weight), item_norm: packed item vectors."""
-        keyed = self.vectors.join(broadcast_if_small(self.tag_ids), "tag", "inner")
-        return self._keep(scoring.pack_item_vectors(keyed, key="tag_id"))
+        """business_id, entries (tag, weight), item_norm: packed item vectors."""
+        return self._keep(scoring.pack_item_vectors(self.vectors))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -132,7 +126,7 @@ class ContentModel:
     @cached_property
     def summaries(self) -> DataFrame:
         """user_id, profile, norm, n_tags for every profiled user."""
-        return self._keep(profiles.profile_summary(self.profiles, self.tag_ids))
+        return self._keep(profiles.profile_summary(self.profiles))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -245,102 +239,36 @@ def user_history(model: ContentModel, users: DataFrame) -> DataFrame:
     return ratings.user_history(model.ratings, ratings.target_users(users))
 
 
-def score_candidates(model: ContentModel, users: DataFrame) -> DataFrame:
-    """``(user_id, business_id, dot, cos, prediction)`` for every unseen scorable item.
-
-    Each user row carries its profile and its set of rated items; the item
-    side is the packed vector table.  Seen items are removed with an array
-    test on the user row, so the pair table is never shuffled for it.
-    """
+def _scoring_sides(model: ContentModel, users: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requested users' profiles, the scorable items and the users' rated items."""
     targets = target_profiles(model, users)
-    seen = scoring.seen_sets(ratings.user_history(model.ratings, targets))
-    user_side = targets.join(seen, "user_id", "left").select(
-        "user_id",
-        "profile",
-        F.col("norm").alias("profile_norm"),
-        F.coalesce(F.col("seen"), F.array().cast("array<string>")).alias("seen"),
-    )
     # An item whose vector has zero length has no cosine with any profile, so
     # it is left out before pairing rather than scored and dropped.
-    scorable = model.items.where(F.col("item_norm") > 0)
-    pairs = scoring.candidate_pairs(user_side, scorable)
-    unseen = pairs.where(~F.array_contains(F.col("seen"), F.col("business_id")))
-    return scoring.with_scores(unseen).select("user_id", "business_id", "dot", "cos", "prediction")
-
+    return (
+        targets.select("user_id", "profile", F.col("norm").alias("profile_norm")),
+        model.items.where(F.col("item_norm") > 0),
+        ratings.user_history(model.ratings, targets),
+    )
 
-def shared_tag_pairs(model: ContentModel, targets: DataFrame) -> DataFrame:
-    """``(user_id, business_id)``: target users and scorable items sharing a weighted tag.
 
-    Only these pairs can have a non-zero dot product.  Profile postings
-    (user, tag) meet item postings (tag, item) in a join on the tag id; the
-    item postings are bounded by the catalog and broadcast after a size
-    check, so a tag carried by many items is never a shuffle key.
-    """
-    scorable = model.items.where(F.col("item_norm") > 0)
-    item_postings = scorable.select("business_id", F.explode("entries").alias("e")).where(
-        F.col("e.weight") != 0
-    ).select(F.col("e.tag_id").alias("tag_id"), "business_id")
-    profile_postings = (
-        model.profiles.where(F.col("weight") != 0)
-        .join(targets.select("user_id"), "user_id", "left_semi")
-        .join(broadcast_if_small(model.tag_ids), "tag", "inner")
-        .select("user_id", "tag_id")
-        # One user's postings in one task, so the pairs a user reaches through
-        # several tags collapse before the shuffle.
-        .repartition("user_id")
-    )
-    return profile_postings.join(broadcast_if_small(item_postings), "tag_id", "inner").select(
-        "user_id", "business_id"
-    ).distinct()
+def score_candidates(model: ContentModel, users: DataFrame) -> DataFrame:
+    """``(user_id, business_id, dot, cos, prediction)`` for every unseen scorable item."""
+    unseen = scoring.candidate_pairs(*_scoring_sides(model, users))
+    return scoring.with_scores(unseen).select("user_id", "business_id", "dot", "cos", "prediction")
 
 
 def top_recommendations(model: ContentModel, users: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
-    """Each user's ``k`` best unseen items, exactly, without pairing users with every item.
-
-    An item sharing no weighted tag with a profile scores exactly 3.0, and
-    ties rank by business_id.  So each user's top ``k`` lies among (a) the
-    unseen items sharing a tag, scored exactly, and (b) the first ``k`` other
-    unseen scorable items in business_id order, which all score 3.0.  The
-    fill (b) comes from each user's sorted list of excluded item positions:
-    the first ``k`` positions not in it lie below ``k`` + its length.
-    """
-    targets = target_profiles(model, users)
-    scorable = model.items.where(F.col("item_norm") > 0)
-    positions = indexing.dense_index(scorable.select("business_id"), [F.col("business_id").asc()], "pos")
-    seen = ratings.user_history(model.ratings, targets)
-    shared = shared_tag_pairs(model, targets)
-    shared_unseen = shared.join(seen, ["user_id", "business_id"], "left_anti")
-    profiles = targets.select("user_id", "profile", F.col("norm").alias("profile_norm"))
-    scored = scoring.with_scores(
-        shared_unseen.join(broadcast_if_small(scorable, PACKED_BROADCAST_ROWS), "business_id", "inner").join(
-            profiles, "user_id", "inner"
-        )
-    ).select("user_id", "business_id", "prediction")
-    excluded = (
-        shared.unionByName(seen)
-        .join(broadcast_if_small(positions), "business_id", "inner")
-        .groupBy("user_id")
-        .agg(F.array_sort(F.collect_set("pos")).alias("excluded"))
-    )
-    # Positions past the last item find no item in the join below and drop out.
-    window = F.sequence(F.lit(0), F.lit(k - 1) + F.size("excluded"))
-    fill = (
-        targets.select("user_id")
-        .join(excluded, "user_id", "left")
-        .select("user_id", F.coalesce("excluded", F.array().cast("array<int>")).alias("excluded"))
-        .select("user_id", F.explode(F.slice(F.array_except(window, F.col("excluded")), 1, k)).alias("pos"))
-        .join(broadcast_if_small(positions), "pos", "inner")
-        .select("user_id", "business_id", F.lit(3.0).alias("prediction"))
-    )
-    ranked = ranking.rank_scores(scored.unionByName(fill))
-    return ranking.top_k(ranked, k)
+    """Each user's ``k`` best unseen items: the best of each item block, ranked together."""
+    pairs = scoring.pair_with_blocks(*_scoring_sides(model, users))
+    best = scoring.best_of_blocks(pairs, scoring.cosine_predictions, k, ranking.SCORE_DECIMALS)
+    return ranking.top_k(ranking.rank_scores(best), k)
 
 
 def ranked_recommendations(model: ContentModel, users: DataFrame, k: int | None = ranking.TOP_K) -> DataFrame:
     """``(user_id, business_id, prediction, rank)``: each user's ranked unseen items, cut at ``k``.
 
-    With a ``k`` only the candidates that can reach the top ``k`` are formed
-    (``top_recommendations``); without one every unseen item is scored.
+    With a ``k`` only ``k`` items per user and block leave the scoring step;
+    without one every unseen item is ranked.
     """
     if k is not None:
         return top_recommendations(model, users, k)

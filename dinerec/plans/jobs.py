@@ -8,11 +8,13 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinerec.functions.ratings import FOLD_SEED, SPLIT_SEED, TRAIN_PERCENT
 from dinerec.operators import als, approx, diagnostics
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
@@ -332,8 +334,12 @@ def recommend_content_top_user(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def recommend_content_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top 20 for every user with a profile."""
-    return content.recommend_all_users(_scoring_model(spark, tables_dir))
+    """The top 20 for every user with a profile, written as a table."""
+    out = new_work_dir(spark, "content_recommendations")
+    model = _scoring_model(spark, tables_dir)
+    content.recommend_all_users(model).write.parquet(out)
+    model.release()
+    return spark.read.parquet(out)
 
 
 def recommended_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,10 +371,19 @@ def _prepared(spark: SparkSession, tables_dir: str) -> collaborative.PreparedRat
     return collaborative.prepare_ratings(_items(spark, tables_dir), _reviews(spark, tables_dir))
 
 
+def als_settings() -> tuple:
+    """Every setting that shapes a tuned model: catalog filters, rating preparation, splits and grid."""
+    return (
+        (cat.CITY, cat.MIN_REVIEWS, cat.CATEGORY_TEXT),
+        (ratings.MIN_USER_RATINGS, SPLIT_SEED, TRAIN_PERCENT, FOLD_SEED),
+        (als.RANKS, als.REG_PARAMS, als.MAX_ITER, als.FOLDS, als.SEED),
+    )
+
+
 def _als_state(spark: SparkSession, tables_dir: str) -> tuple[models.SavedModel, DataFrame]:
     """The saved tuned model and prepared rating table for these inputs.
 
-    Models are keyed by a fingerprint of the input files and the grid; a
+    Models are keyed by the input files and every setting that shapes them; a
     complete earlier save is loaded, never overwritten.  Otherwise the rating
     table is written, the grid is tuned, and the best model is saved in a
     new folder.
@@ -377,8 +392,8 @@ def _als_state(spark: SparkSession, tables_dir: str) -> tuple[models.SavedModel,
         spark,
         [tables.table_path(tables_dir, tables.BUSINESSES), tables.table_path(tables_dir, tables.REVIEWS)],
     )
-    grid_key = f"r{'-'.join(map(str, als.RANKS))}_g{'-'.join(map(str, als.REG_PARAMS))}_i{als.MAX_ITER}_f{als.FOLDS}"
-    store = f"{shared_root(spark)}/dinerec/als/{fingerprint}-{grid_key}"
+    settings = hashlib.sha1(repr(als_settings()).encode()).hexdigest()
+    store = f"{shared_root(spark)}/dinerec/als/{fingerprint}-{settings}"
     cached = _ALS_STATES.get(store)
     if cached is not None and cached[1].sparkSession is spark:
         return cached
@@ -517,7 +532,7 @@ def _write_content_model(model: content.ContentModel, out: str) -> None:
     """Write the IDF, item vector and profile tables of ``model`` under ``out``."""
     model.idf.write.parquet(f"{out}/idf")
     model.vectors.write.parquet(f"{out}/item_vectors")
-    model.profiles.write.parquet(f"{out}/profiles")
+    model.profiles.join(model.users, "user_id", "left_semi").write.parquet(f"{out}/profiles")
 
 
 def build_content_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -546,8 +561,7 @@ def content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     recommendations = spark.read.parquet(f"{out}/recommendations")
     ranking.recommended_tag_counts(recommendations).write.parquet(f"{out}/tag_counts")
     targets = content.target_profiles(model, requests).select("user_id")
-    vocabulary = feat.vocabulary_list(feat.tag_vocabulary(model.tags))
-    profiles.export_profiles(model.profiles, targets, vocabulary).write.parquet(f"{out}/target_profiles")
+    model.profiles.join(targets, "user_id", "left_semi").write.parquet(f"{out}/target_profiles")
     model.release()
     return recommendations
 

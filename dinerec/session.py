@@ -15,20 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a "small side" may have before it is broadcast, for
-# narrow rows (ids, a few numbers).  Tables with packed vectors pass a lower
-# limit (``PACKED_BROADCAST_ROWS``).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-PACKED_BROADCAST_ROWS = 200_000
+# Largest measured size of a side that is broadcast although the planner cannot estimate it.
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the checkpoint folder already set on
-    the context).  When neither is set, a private folder is created and
-    registered as the checkpoint folder, so that ``DataFrame.checkpoint``
-    works in local sessions.
+    the context).  When neither is set, a local session gets a private folder,
+    registered as its checkpoint folder so that ``DataFrame.checkpoint`` works;
+    on a cluster, where executors would not see such a folder, this is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -40,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
             # setCheckpointDir appends a per-context folder; use its parent.
             root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="dinerec-shared-")
     root = root.rstrip("/")
     _PRIVATE_ROOTS[sc.applicationId] = root
@@ -62,11 +61,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/dinerec/{name}/{uuid.uuid4().hex}"
 
 
-def count_at_most(df: DataFrame, limit: int) -> int:
-    """Count rows but stop reading once ``limit + 1`` rows are seen."""
-    return df.limit(limit + 1).count()
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -83,19 +77,23 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(text)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is checked to be small.
+def measured_bytes(df: DataFrame) -> int:
+    """The size of the rows of ``df`` as text, from one aggregation over them."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
 
-    Two checks, cheapest first: the optimizer's estimate within the session's
-    own broadcast threshold (what the planner itself trusts), otherwise a
-    count that stops after ``max_rows + 1`` rows.  Larger tables are returned
-    unchanged, so the planner falls back to a shuffle join (with adaptive
-    skew handling) instead of shipping an unbounded table to every executor.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its size in bytes is checked to be small.
+
+    The optimizer's estimate decides when it is within the session's own
+    broadcast threshold; otherwise the rows are measured.  Larger tables, and all
+    tables of a session that has switched broadcasts off, are returned unchanged,
+    so the planner falls back to a shuffle join with adaptive skew handling.
     """
     threshold = broadcast_threshold(df.sparkSession)
-    if 0 <= estimated_bytes(df) <= threshold:
-        return F.broadcast(df)
-    if count_at_most(df, max_rows) <= max_rows:
+    if threshold < 0:
+        return df
+    if estimated_bytes(df) <= threshold or measured_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

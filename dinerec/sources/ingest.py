@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinerec.session import broadcast_if_small, materialize
+
 REASON = "reason"
 
 
@@ -38,11 +40,17 @@ def validate_reviews(reviews: DataFrame) -> IngestResult:
     """Split the raw feed into clean rows (one per review_id) and quarantined rows.
 
     Repeated deliveries agree in every column, so any copy may be kept.  The
-    dedup is a hash aggregate on review_id with map-side combining, so a
-    review delivered many times costs one row per map task in the shuffle.
+    repeated ids are found from the id column alone; only their rows are
+    deduplicated, and when the ids are few enough to broadcast all other rows
+    pass through without a shuffle.
     """
     flagged = reviews.withColumn(REASON, review_problem())
-    clean = flagged.where(F.col(REASON).isNull()).drop(REASON).dropDuplicates(["review_id"])
+    valid = flagged.where(F.col(REASON).isNull()).drop(REASON)
+    repeated = valid.groupBy("review_id").count().where("count > 1").select("review_id")
+    repeated = broadcast_if_small(materialize(repeated))
+    clean = valid.join(repeated, "review_id", "left_anti").unionByName(
+        valid.join(repeated, "review_id", "left_semi").dropDuplicates(["review_id"])
+    )
     quarantine = flagged.where(F.col(REASON).isNotNull())
     return IngestResult(clean, quarantine)
 

@@ -1,12 +1,15 @@
 """Saving and loading a factor model together with its id dictionaries.
 
-A saved model is a folder::
+A saved model is a folder of versions::
 
-    <path>/model   the ALSModel (MLlib format)
-    <path>/users   user dictionary (key STRING, idx INT), Parquet
-    <path>/items   item dictionary (key STRING, idx INT), Parquet
-    <path>/grid    optional tuning table, Parquet
-    <path>/_COMPLETE  written last; a folder without it is an interrupted save
+    <path>/<version>/model   the ALSModel (MLlib format)
+    <path>/<version>/users   user dictionary (key STRING, idx INT), Parquet
+    <path>/<version>/items   item dictionary (key STRING, idx INT), Parquet
+    <path>/<version>/grid    optional tuning table, Parquet
+    <path>/CURRENT           names the complete version, written last
+
+A save writes a new version and then points to it, so an interrupted save, also
+one that overwrites, leaves the previous model in place.
 
 Saving to an existing path fails unless ``overwrite=True``.
 """
@@ -14,13 +17,14 @@ Saving to an existing path fails unless ``overwrite=True``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MARKER = "_COMPLETE"
+_CURRENT = "CURRENT"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -37,7 +41,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a save into ``path`` ran to its end."""
-    return path_exists(spark, f"{path}/{_MARKER}")
+    return path_exists(spark, f"{path}/{_CURRENT}")
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -49,9 +53,19 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().toString()) for st in sorted(statuses, key=lambda st: str(st.getPath().getName()))]
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_path(spark, f"{path}/{_MARKER}")
-    fs.create(hpath, True).close()
+def _point_to(spark: SparkSession, path: str, version: str) -> None:
+    fs, hpath = _fs_path(spark, f"{path}/{_CURRENT}")
+    out = fs.create(hpath, True)
+    out.writeUTF(version)
+    out.close()
+
+
+def _current(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_path(spark, f"{path}/{_CURRENT}")
+    stream = fs.open(hpath)
+    version = stream.readUTF()
+    stream.close()
+    return f"{path}/{version}"
 
 
 @dataclass
@@ -80,26 +94,21 @@ def save_model(
     spark = user_index.sparkSession
     if path_exists(spark, path) and not overwrite:
         raise FileExistsError(f"model path already exists: {path}")
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(f"{path}/model")
-    mode = "overwrite" if overwrite else "errorifexists"
-    user_index.select(F.col("user_id").alias("key"), F.col("uid").alias("idx")).write.mode(mode).parquet(
-        f"{path}/users"
-    )
-    item_index.select(F.col("business_id").alias("key"), F.col("bid").alias("idx")).write.mode(mode).parquet(
-        f"{path}/items"
-    )
+    version = uuid.uuid4().hex
+    folder = f"{path}/{version}"
+    model.write().save(f"{folder}/model")
+    user_index.select(F.col("user_id").alias("key"), F.col("uid").alias("idx")).write.parquet(f"{folder}/users")
+    item_index.select(F.col("business_id").alias("key"), F.col("bid").alias("idx")).write.parquet(f"{folder}/items")
     if grid is not None:
-        grid.write.mode(mode).parquet(f"{path}/grid")
-    _mark_complete(spark, path)
+        grid.write.parquet(f"{folder}/grid")
+    _point_to(spark, path, version)
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
     """Read back what ``save_model`` wrote."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"no complete saved model at {path}")
+    path = _current(spark, path)
     grid = spark.read.parquet(f"{path}/grid") if path_exists(spark, f"{path}/grid") else None
     return SavedModel(
         model=ALSModel.load(f"{path}/model"),

@@ -73,6 +73,26 @@ CASES = [
 ]
 
 
+# The smallest tables leave these empty (their few profiled users have rated everything), so
+# they are compared one scale up.
+RECOMMENDATIONS = {
+    "user_history",
+    "candidate_pairs",
+    "exclude_seen",
+    "cosine_scores",
+    "rescale_scores",
+    "rank_scores",
+    "top_k",
+    "attach_item_details",
+    "recommend_content",
+    "recommend_content_top_user",
+    "recommend_content_all_users",
+    "recommended_tag_counts",
+    "content_job",
+    "stream_recommend_requests",
+}
+
+
 def _norm(value):
     if hasattr(value, "item"):
         value = value.item()
@@ -86,20 +106,21 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(small_dir):
+def _duck(folder):
     con = duckdb.connect()
     for table in ("businesses", "reviews", "rec_requests"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{small_dir}/{table}.parquet'")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
     return con
 
 
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_duckdb(spark, small_dir, duck, name, job, statement):
-    got = job(spark, small_dir)
-    result = duck.execute(statement)
+def test_job_matches_duckdb(spark, small_dir, medium_dir, name, job, statement):
+    folder = medium_dir if name in RECOMMENDATIONS else small_dir
+    got = job(spark, folder)
+    result = _duck(folder).execute(statement)
     expected_columns = [d[0] for d in result.description]
     expected = _rows(result.fetchall())
+    assert expected
     assert got.columns == expected_columns
     assert _rows(got.collect()) == expected
 

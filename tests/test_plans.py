@@ -27,7 +27,7 @@ def test_review_scan_reads_only_used_columns(spark, medium_dir):
 
 
 def test_ranking_window_is_partitioned_by_user(spark, medium_dir):
-    text = plan_text(jobs.recommend_content_all_users(spark, medium_dir))
+    text = plan_text(jobs.top_k(spark, medium_dir))
     windows = [line for line in text.splitlines() if "Window [row_number()" in line]
     # The ranking window orders by the rounded prediction (_w0): it must be per user.
     ranking = [line for line in windows if "_w0" in line]

@@ -167,12 +167,15 @@ def test_activity_quantiles_are_within_rank_tolerance(spark, medium_dir):
     assert values == sorted(values)
 
 
-def test_blocked_candidate_generation_matches_broadcast(spark):
+def test_candidate_blocks_form_every_unseen_pair_once(spark, monkeypatch):
     from dinerec.operators import scoring
 
     users = spark.createDataFrame([(f"u{i}",) for i in range(5)], "user_id STRING")
     items = spark.createDataFrame([(f"b{i}", float(i)) for i in range(11)], "business_id STRING, w DOUBLE")
-    broadcast_pairs = sorted(tuple(r) for r in scoring.candidate_pairs(users, items).collect())
-    blocked_pairs = sorted(tuple(r) for r in scoring.candidate_pairs(users, items, max_broadcast_rows=3).collect())
-    assert len(broadcast_pairs) == 55
-    assert blocked_pairs == broadcast_pairs
+    history = spark.createDataFrame([("u1", "b3"), ("u1", "b3"), ("u4", "b9"), ("u9", "b0")], "user_id STRING, business_id STRING")
+    expected = sorted((f"u{i}", f"b{j}", float(j)) for i in range(5) for j in range(11))
+    assert sorted(tuple(r) for r in scoring.candidate_pairs(users, items).collect()) == expected
+    monkeypatch.setattr(scoring, "BLOCK_ITEMS", 3)
+    monkeypatch.setattr(scoring, "BLOCK_USERS", 2)
+    unseen = [r for r in expected if r[:2] not in {("u1", "b3"), ("u4", "b9")}]
+    assert sorted(tuple(r) for r in scoring.candidate_pairs(users, items, history).collect()) == unseen
