@@ -25,6 +25,8 @@ MIN_REVISIT_BYTES = 1000
 # Ranges at most this far apart are read together, up to the given size.
 READ_GAP = 64 << 10
 READ_AT_ONCE = 8 << 20
+# Archive bytes that one task reads.
+READ_PER_TASK = 16 << 20
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -186,9 +188,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 members = (data[row["offset"] - first :][: row["length"]] for row in group)
                 yield pa.RecordBatch.from_pylist([parse_record(member) for member in members], schema)
 
+    # The index is tiny beside the archives, so its tasks are numbered by the bytes they will read.
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 0) // READ_PER_TASK) or 1
     return (
         index.select("file", "offset", "length")
-        .repartitionByRange("file", "offset")
+        .repartitionByRange(tasks, "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, _RECORDS)
     )
