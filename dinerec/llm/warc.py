@@ -25,6 +25,8 @@ MIN_REVISIT_BYTES = 1000
 # Ranges at most this far apart are read together, up to the given size.
 READ_GAP = 64 << 10
 READ_AT_ONCE = 8 << 20
+# Gzip level of the records: most of the saving at a third of the usual level's time.
+COMPRESSION = 3
 # Archive bytes that one task reads.
 READ_PER_TASK = 16 << 20
 
@@ -58,7 +60,7 @@ def build_record(archive: str, date: str, page_id: int | None, url: str | None,
     if revisit:
         fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(archive, refers_to), "Refers-To-Page-ID": refers_to}
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in fields.items()) + "\r\n"
-    packer = zlib.compressobj(wbits=31)
+    packer = zlib.compressobj(COMPRESSION, wbits=31)
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -185,7 +187,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 first, last = group[0]["offset"], group[-1]["offset"] + group[-1]["length"]
                 with system.open_input_file(f"{path}/{group[0]['file']}") as file:
                     data = file.read_at(last - first, first)
-                members = (data[row["offset"] - first :][: row["length"]] for row in group)
+                members = (data[(at := row["offset"] - first) : at + row["length"]] for row in group)
                 yield pa.RecordBatch.from_pylist([parse_record(member) for member in members], schema)
 
     # The index is tiny beside the archives, so its tasks are numbered by the bytes they will read.
