@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces, and compatible pairs, that a worker remembers.
-CACHED_PIECES = 1 << 20
-CACHED_PAIRS = 1 << 21
+CACHED_PIECES = 1 << 18
+CACHED_PAIRS = 1 << 19
 
 TOKEN_ID = np.dtype("<u4")
 UNRANKED = 1 << 32  # above every token id
