@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with each document's common sum, and one for each of its rare pre-tokens."""
         for batch in batches:
-            keys, frequencies, sums, owners = [], [], [], []
+            keys, frequencies, sums, owners, heads = [], [], [], [], []
             for owner, text in enumerate(batch.column("text").cast(pa.binary())):
                 counts = Counter(pre_tokens(text))
                 rare = [pre_token for pre_token in counts if pre_token not in common]
@@ -107,9 +107,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 sums.append(sum(map(mul, counts.values(), map(common.__getitem__, counts))))
                 sums += repeat(0, len(rare))
                 owners += repeat(owner, len(rare) + 1)
-            named = batch.select(["row", "doc_id", "n_bytes"]).take(pa.array(owners, pa.int64()))
+                heads.append(owner)
+                heads += repeat(None, len(rare))
+            # A document's id and size go with its first row only.
+            named = [
+                batch.column("row").take(pa.array(owners, pa.int64())),
+                *(batch.column(name).take(pa.array(heads, pa.int64())) for name in ("doc_id", "n_bytes")),
+            ]
             added = [pa.array(keys, pa.binary()).cast(pa.string()), pa.array(frequencies, pa.int32()), pa.array(sums, pa.int64())]
-            yield pa.record_batch([*named.columns, *added], [*named.schema.names, "pre_token", "frequency", "common"])
+            yield pa.record_batch([*named, *added], ["row", "doc_id", "n_bytes", "pre_token", "frequency", "common"])
 
     counted = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -119,7 +125,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ).mapInArrow(sum_common, "row long, doc_id long, n_bytes long, pre_token string, frequency int, common long")
     return (
         counted.join(distinct.where(~is_common).select("pre_token", "n_tokens"), "pre_token", "left")
-        .groupBy("row", "doc_id", "n_bytes")
-        .agg(F.sum(F.col("common") + F.coalesce(F.col("frequency") * F.col("n_tokens"), F.lit(0))).alias("n_tokens"))
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_bytes").alias("n_bytes"),
+            F.sum(F.col("common") + F.coalesce(F.col("frequency") * F.col("n_tokens"), F.lit(0))).alias("n_tokens"),
+        )
         .drop("row")
     )
