@@ -82,12 +82,15 @@ def rescale_scores(cosines: DataFrame) -> DataFrame:
     return cosines.select("user_id", "business_id", rescale(F.col("cos")).alias("prediction"))
 
 
-def pair_with_blocks(users: DataFrame, items: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def pair_with_blocks(
+    users: DataFrame, items: DataFrame, history: DataFrame | None = None, seen_column: str = "business_id"
+) -> DataFrame:
     """Every user row with every block of items: the columns of ``users``, ``items`` and ``seen``.
 
     ``items`` (with ``business_id``) are hashed into blocks of about
     ``BLOCK_ITEMS``; ``seen`` holds the items of the block that ``history``
-    (user_id, business_id) has for the user, so no array grows with the catalog.
+    (user_id, business_id) has for the user, so no array grows with the catalog;
+    ``seen_column`` names another column of ``history`` to hold instead.
     Users and blocks meet on the block and a hash of the user, so neither a large
     catalog nor many users pile up under one key.
     """
@@ -105,7 +108,7 @@ def pair_with_blocks(users: DataFrame, items: DataFrame, history: DataFrame | No
     if history is None:
         keyed = keyed.withColumn("seen", nothing)
     else:
-        seen = history.groupBy("user_id", block).agg(F.collect_set("business_id").alias("seen"))
+        seen = history.groupBy("user_id", block).agg(F.collect_set(seen_column).alias("seen"))
         keyed = keyed.join(seen, ["user_id", "_block"], "left").withColumn("seen", F.coalesce("seen", nothing))
     return keyed.join(packed, ["_block", "_bucket"]).drop("_block", "_bucket")
 
@@ -121,10 +124,11 @@ def candidate_pairs(users: DataFrame, items: DataFrame, history: DataFrame | Non
     return rows.select(*users.columns, "_item.*")
 
 
-def cosine_predictions(items: Column) -> Column:
+def cosine_predictions(items: Column, scale: Callable[[Column], Column] = rescale) -> Column:
     """``(business_id, prediction)`` of packed items for the row's ``profile`` and ``profile_norm``, as ``with_scores``.
 
-    Each step is an array of its own, so no dot product is computed twice.
+    ``scale`` maps the cosine to the prediction.  Each step is an array of its own,
+    so no dot product is computed twice.
     """
     dots = F.transform(
         items, lambda i: F.struct(i["business_id"].alias("business_id"), i["item_norm"].alias("norm"), sparse_dot(i["entries"], F.col("profile")).alias("dot"))
@@ -133,7 +137,7 @@ def cosine_predictions(items: Column) -> Column:
         dots,
         lambda i: F.struct(i["business_id"].alias("business_id"), (snap_zero(i["dot"]) / (i["norm"] * F.col("profile_norm"))).alias("cos")),
     )
-    return F.transform(cosines, lambda i: F.struct(i["business_id"].alias("business_id"), rescale(snap_zero(i["cos"])).alias("prediction")))
+    return F.transform(cosines, lambda i: F.struct(i["business_id"].alias("business_id"), scale(snap_zero(i["cos"])).alias("prediction")))
 
 
 def best_of_blocks(pairs: DataFrame, predict: Callable[[Column], Column], k: int, decimals: int | None) -> DataFrame:

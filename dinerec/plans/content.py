@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from dinerec.functions.ratings import truncate_stars
 from dinerec.functions.tags import STOP_TAGS
+from dinerec.functions.vectors import ZERO_TOLERANCE
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
-from dinerec.operators import indexing, profiles, ranking, ratings, scoring
+from dinerec.operators import indexing, profiles, ranking, ratings, scoring, tag_sets
 from dinerec.operators.metrics import regression_metrics
 from dinerec.session import broadcast_if_small, materialize
 
@@ -311,3 +312,40 @@ def recommend_all_users(model: ContentModel, k: int = ranking.TOP_K) -> DataFram
     return ranked_recommendations(model, model.users.select("user_id"), k).select(
         "user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank")
     )
+
+
+def recommend_by_tag_set(model: ContentModel, k: int = ranking.TOP_K) -> DataFrame:
+    """``recommend_all_users`` with one score per user and distinct tag set."""
+    users, items, history = _scoring_sides(model, model.users.select("user_id"))
+    parts = tag_sets.assign_parts(items, tag_sets.distinct_vectors(items))
+    return tag_sets.best_of_parts(users, parts, scoring.cosine_predictions, k, history).select(
+        "user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank")
+    )
+
+
+def similar_items(model: ContentModel, k: int = ranking.TOP_K) -> DataFrame:
+    """The ``k`` items most similar in tags to every tagged catalog item, rated or not."""
+    return tag_sets.similar_items(scoring.pack_item_vectors(feat.item_tfidf(model.tf, model.idf)), k)
+
+
+def explain_recommendations(model: ContentModel, recommendations: DataFrame) -> DataFrame:
+    """``(user_id, business_id, rank, tag, contribution)``: what each tag adds to a recommendation's score.
+
+    3 plus a recommendation's contributions is its prediction; tags that add
+    nothing have no row.
+    """
+    users = model.users.select("user_id", "profile", F.col("norm").alias("profile_norm"))
+    weight = F.element_at("profile", F.col("entry.tag")) * F.col("entry.weight")
+    return (
+        recommendations.join(broadcast_if_small(model.items.where(F.col("item_norm") > 0)), "business_id")
+        .join(users, "user_id")
+        .withColumn("entry", F.explode("entries"))
+        .select(
+            "user_id",
+            "business_id",
+            "rank",
+            F.col("entry.tag").alias("tag"),
+            (2 * weight / (F.col("profile_norm") * F.col("item_norm"))).alias("contribution"),
+        )
+        .where(F.abs("contribution") >= ZERO_TOLERANCE)
+    )

@@ -387,3 +387,53 @@ SELECT t.user_id,
        t.user_id IN (SELECT user_id FROM kept_users) AS has_profile
 FROM targets t
 """
+
+SIMILAR_RESTAURANTS_SQL = f"""
+WITH {CONTENT_CTES},
+vectors AS (SELECT business_id, tag, tf * idf AS weight FROM tf JOIN idf USING (tag)),
+norms AS (SELECT business_id, sqrt(sum(weight * weight)) AS norm FROM vectors GROUP BY business_id),
+dots AS (
+    SELECT a.business_id, b.business_id AS similar_id, sum(a.weight * b.weight) AS dot
+    FROM vectors a JOIN vectors b USING (tag)
+    WHERE a.business_id <> b.business_id
+    GROUP BY ALL
+),
+similar_pairs AS (
+    SELECT d.business_id, d.similar_id, d.dot / (a.norm * b.norm) AS similarity
+    FROM dots d JOIN norms a USING (business_id) JOIN norms b ON b.business_id = d.similar_id
+    WHERE a.norm > 0 AND b.norm > 0
+)
+SELECT business_id, similar_id, similarity,
+       CAST(row_number() OVER (PARTITION BY business_id ORDER BY round(similarity, 6) DESC, similar_id) AS INTEGER) AS rank
+FROM similar_pairs WHERE similarity >= 1e-9
+QUALIFY rank <= 20
+"""
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH {CONTENT_CTES},
+recs AS ({RECOMMEND_CONTENT_ALL_USERS_SQL}),
+parts AS (
+    SELECT r.user_id, r.business_id, r.rank, p.tag, 2 * p.weight * v.weight / (u.norm * n.item_norm) AS contribution
+    FROM recs r
+    JOIN item_vectors v USING (business_id)
+    JOIN item_norms n USING (business_id)
+    JOIN profiles p ON p.user_id = r.user_id AND p.tag = v.tag
+    JOIN kept_users u ON u.user_id = r.user_id
+)
+SELECT * FROM parts WHERE abs(contribution) >= 1e-9
+"""
+
+LIKED_TOGETHER_SQL = f"""
+WITH prepared AS ({PREPARE_RATINGS_SQL}),
+likes AS (SELECT DISTINCT user_id, business_id FROM prepared WHERE stars > 2),
+likers AS (SELECT business_id, count(*) AS n FROM likes GROUP BY business_id),
+both_liked AS (
+    SELECT a.business_id, b.business_id AS also_liked_id, count(*) AS n_users
+    FROM likes a JOIN likes b USING (user_id)
+    WHERE a.business_id <> b.business_id
+    GROUP BY ALL HAVING count(*) >= 5
+)
+SELECT p.business_id, p.also_liked_id, p.n_users, p.n_users / a.n AS confidence,
+       (p.n_users / a.n) / (b.n / (SELECT count(DISTINCT user_id) FROM likes)) AS lift
+FROM both_liked p JOIN likers a USING (business_id) JOIN likers b ON b.business_id = p.also_liked_id
+"""

@@ -19,7 +19,9 @@ from dinerec.operators import als, approx, diagnostics
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, metrics, profiles, ranking, ratings, scoring
-from dinerec.plans import collaborative, content
+from dinerec.operators.liked_together import liked_items
+from dinerec.operators.liked_together import liked_together as count_liked_together
+from dinerec.plans import collaborative, content, rankings
 from dinerec.session import materialize, new_work_dir, shared_root
 from dinerec.sources import ingest, models, tables
 
@@ -342,6 +344,27 @@ def recommend_content_all_users(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.parquet(out)
 
 
+def recommend_content_by_tag_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 20 for every user with a profile, each distinct tag set scored once per user."""
+    return content.recommend_by_tag_set(_scoring_model(spark, tables_dir))
+
+
+def similar_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 restaurants most similar in tags to each catalog restaurant, rated or not."""
+    return content.similar_items(_scoring_model(spark, tables_dir))
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each tag of a recommended restaurant adds to its score for the user."""
+    model = _scoring_model(spark, tables_dir)
+    return content.explain_recommendations(model, materialize(content.recommend_all_users(model)))
+
+
+def liked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of restaurants that at least 5 users like both, with confidence and lift."""
+    return count_liked_together(liked_items(_prepared(spark, tables_dir).ratings))
+
+
 def recommended_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag counts over each requested user's top 20: the category mix."""
     # Only the recommended rows' categories matter, so the ids are not attached.
@@ -509,6 +532,12 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return content_row.unionByName(als_row).unionByName(mean_row)
 
 
+def evaluate_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out likes recovered by the top 20 of tuned ALS, content and popularity."""
+    saved, prepared = _als_state(spark, tables_dir)
+    return rankings.evaluate_rankings(saved, prepared, _scoring_model(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- ingest and end-to-end jobs
 
 

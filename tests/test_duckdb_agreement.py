@@ -70,6 +70,10 @@ CASES = [
     ("stream_recommend_requests", stream_jobs.stream_recommend_requests, sql.STREAM_RECOMMEND_REQUESTS_SQL),
     ("item_popularity", jobs.item_popularity, sql.ITEM_POPULARITY_SQL),
     ("user_coverage", jobs.user_coverage, sql.USER_COVERAGE_SQL),
+    ("recommend_content_by_tag_set", jobs.recommend_content_by_tag_set, sql.RECOMMEND_CONTENT_ALL_USERS_SQL),
+    ("similar_restaurants", jobs.similar_restaurants, sql.SIMILAR_RESTAURANTS_SQL),
+    ("explain_recommendations", jobs.explain_recommendations, sql.EXPLAIN_RECOMMENDATIONS_SQL),
+    ("liked_together", jobs.liked_together, sql.LIKED_TOGETHER_SQL),
 ]
 
 
@@ -90,6 +94,10 @@ RECOMMENDATIONS = {
     "recommended_tag_counts",
     "content_job",
     "stream_recommend_requests",
+    "recommend_content_by_tag_set",
+    "similar_restaurants",
+    "explain_recommendations",
+    "liked_together",
 }
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
 
 from dinerec.operators import als, features, profiles
-from dinerec.plans import collaborative, jobs
+from dinerec.plans import collaborative, jobs, rankings
 from dinerec.sources import models
 
 
@@ -95,3 +97,37 @@ def test_interrupted_overwrite_leaves_the_previous_model(spark, medium_dir, smal
     models.save_model(saved.model, users.limit(1), items, path, overwrite=True)
     replaced = models.load_model(spark, path)
     assert replaced.users.count() == 1 and replaced.grid is None
+
+
+def test_list_metrics_of_popularity_match_a_plain_calculation(spark, medium_dir, small_grid):
+    _, prepared = jobs._als_state(spark, medium_dir)
+    rows = prepared.collect()
+    known, liked = defaultdict(set), defaultdict(set)
+    for r in rows:
+        if r.is_train:
+            known[r.user_id].add(r.business_id)
+        elif r.stars > 2:
+            liked[r.user_id].add(r.business_id)
+    relevant = {user: items - known[user] for user, items in liked.items() if items - known[user]}
+    counts = Counter(r.business_id for r in rows if r.is_train)
+    order = sorted(counts, key=lambda item: (-counts[item], item))
+    expected = Counter()
+    for user, items in relevant.items():
+        shown = [item for item in order if item not in known[user]][:20]
+        gains = [1 / math.log2(rank + 1) for rank in range(1, 21)]
+        hits = [gain for gain, item in zip(gains, shown) if item in items]
+        expected["precision"] += len(hits) / 20 / len(relevant)
+        expected["recall"] += len(hits) / len(items) / len(relevant)
+        expected["ndcg"] += sum(hits) / sum(gains[: len(items)]) / len(relevant)
+    got = {r.metric: r for r in jobs.evaluate_rankings(spark, medium_dir).collect()}
+    assert set(got) == {"precision", "recall", "ndcg"}
+    for metric, row in got.items():
+        assert row.users == len(relevant) > 0
+        assert row.popularity == pytest.approx(expected[metric]) and row.popularity > 0
+        assert 0 <= row.als <= 1 and 0 <= row.content <= 1
+
+
+def test_list_metrics_without_relevant_items(spark):
+    nothing = spark.createDataFrame([], "user_id STRING, business_id STRING, rank INT")
+    rows = rankings.list_metrics(nothing.drop("rank"), {"als": nothing}, 20).collect()
+    assert [(r.users, r.als) for r in rows] == [(0, None)] * 3
