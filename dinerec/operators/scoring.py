@@ -13,7 +13,7 @@ that block.  A top-k ranking scores, sorts and cuts inside that row, so only
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,22 +140,29 @@ def cosine_predictions(items: Column, scale: Callable[[Column], Column] = rescal
     return F.transform(cosines, lambda i: F.struct(i["business_id"].alias("business_id"), scale(snap_zero(i["cos"])).alias("prediction")))
 
 
-def best_of_blocks(pairs: DataFrame, predict: Callable[[Column], Column], k: int, decimals: int | None) -> DataFrame:
-    """``(user_id, business_id, prediction)``: the ``k`` best unseen items of every block row.
+def best_of_blocks(
+    pairs: DataFrame,
+    predict: Callable[[Column], Column],
+    k: int,
+    decimals: int | None,
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """``(user_id, business_id, prediction, *also)``: the ``k`` best unseen items of every block row.
 
-    ``predict`` turns an array of items into ``(business_id, prediction)``.  The
+    ``predict`` turns an array of items into ``(business_id, prediction, *also)``.  The
     order is that of the final ranking, so a user's overall best ``k`` are among
     these rows, ties included.
     """
+    columns = ("business_id", "prediction", *also)
     key = lambda i: -(i["prediction"] if decimals is None else F.round(i["prediction"], decimals))
     ordered = F.array_sort(
         F.transform(
             predict(unseen_items()),
-            lambda i: F.struct(key(i).alias("key"), i["business_id"].alias("business_id"), i["prediction"].alias("prediction")),
+            lambda i: F.struct(key(i).alias("key"), *(i[name].alias(name) for name in columns)),
         )
     )
     return pairs.select("user_id", F.explode(F.slice(ordered, 1, k)).alias("_best")).select(
-        "user_id", "_best.business_id", "_best.prediction"
+        "user_id", *(f"_best.{name}" for name in columns)
     )
 
 

@@ -21,7 +21,7 @@ from dinerec.operators import features as feat
 from dinerec.operators import indexing, metrics, profiles, ranking, ratings, scoring
 from dinerec.operators.liked_together import liked_items
 from dinerec.operators.liked_together import liked_together as count_liked_together
-from dinerec.plans import collaborative, content, rankings
+from dinerec.plans import collaborative, content, hybrid, rankings
 from dinerec.session import materialize, new_work_dir, shared_root
 from dinerec.sources import ingest, models, tables
 
@@ -605,6 +605,19 @@ def als_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/recommendations")
 
 
+def hybrid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blend tuned ALS and content scores; returns every user's top 20 and writes weight and metrics."""
+    saved, prepared = _als_state(spark, tables_dir)
+    model = _scoring_model(spark, tables_dir)
+    out = new_work_dir(spark, "hybrid_job")
+    weight = hybrid.learn_weight(saved, prepared, model)
+    spark.range(1).select(F.lit(weight).alias("als_weight")).write.parquet(f"{out}/weight")
+    hybrid.evaluate_blend(saved, prepared, model, weight).write.parquet(f"{out}/metrics")
+    hybrid.recommend_blend(saved, prepared, model, weight).write.parquet(f"{out}/recommendations")
+    model.release()
+    return spark.read.parquet(f"{out}/recommendations")
+
+
 # ---------------------------------------------------------------- diagnostics
 
 

@@ -9,7 +9,7 @@ from functools import partial
 import pytest
 
 from dinerec.operators import als, features, profiles
-from dinerec.plans import collaborative, jobs, rankings
+from dinerec.plans import collaborative, content, hybrid, jobs, rankings
 from dinerec.sources import models
 
 
@@ -131,3 +131,38 @@ def test_list_metrics_without_relevant_items(spark):
     nothing = spark.createDataFrame([], "user_id STRING, business_id STRING, rank INT")
     rows = rankings.list_metrics(nothing.drop("rank"), {"als": nothing}, 20).collect()
     assert [(r.users, r.als) for r in rows] == [(0, None)] * 3
+
+
+def test_hybrid_lists_equal_the_full_ranking_of_both_scores(spark, medium_dir, small_grid, monkeypatch, tmp_path):
+    folder = written(monkeypatch, tmp_path)("hybrid_job")
+    saved, prepared = jobs._als_state(spark, medium_dir)
+    got = jobs.hybrid_job(spark, medium_dir).collect()
+    weight = spark.read.parquet(f"{folder}/weight").first().als_weight
+    metrics = {r.model: r for r in spark.read.parquet(f"{folder}/metrics").collect()}
+    assert 0 <= weight <= 1 and set(metrics) == {"blend", "als", "content"}
+    assert len({r.rows_scored for r in metrics.values()}) == 1 and metrics["als"].rows_scored > 0
+
+    model = jobs._scoring_model(spark, medium_dir)
+    seen = {(r.user_id, r.business_id) for r in prepared.collect()}
+    everyone = saved.users.selectExpr("key AS user_id")
+    by_als = {(r.user_id, r.business_id): r.prediction for r in collaborative.score_unseen(saved, prepared, everyone).collect()}
+    by_content = {(r.user_id, r.business_id): r.prediction for r in content.score_candidates(model, model.users).collect()}
+    candidates = defaultdict(list)
+    for user, item in (by_als.keys() | by_content.keys()) - seen:
+        a, c = by_als.get((user, item)), by_content.get((user, item))
+        score = a if c is None else c if a is None else weight * a + (1 - weight) * c
+        candidates[user].append((-round(score, 6), item, a, c))
+    expected = {(user, rank): row for user, rows in candidates.items() for rank, row in enumerate(sorted(rows, key=lambda r: r[:2])[:20], 1)}
+    assert {(r.user_id, r["rank"]) for r in got} == set(expected) and len(got) == len(expected) > 0
+    for r in got:
+        score, item, a, c = expected[r.user_id, r["rank"]]
+        assert r.business_id == item and r.prediction == pytest.approx(-score, abs=1e-6)
+        assert r.als_prediction == (None if a is None else pytest.approx(a)) and r.content_prediction == (None if c is None else pytest.approx(c))
+
+
+def test_blend_weight_is_the_least_squares_one_within_its_range(spark):
+    rows = lambda *values: spark.createDataFrame(values, "stars INT, als_prediction FLOAT, content_prediction DOUBLE")
+    assert hybrid.best_weight(rows((4, 5.0, 3.0), (2, 1.0, 3.0))) == pytest.approx(0.5)
+    assert hybrid.best_weight(rows((5, 4.0, 3.0))) == 1.0
+    assert hybrid.best_weight(rows((1, 4.0, 3.0))) == 0.0
+    assert hybrid.best_weight(rows((1, 3.0, 3.0))) == hybrid.best_weight(rows((1, 3.0, 3.0)).where("false")) == hybrid.EVEN_WEIGHT
