@@ -31,7 +31,7 @@ from dinerec.operators import ratings
 from dinerec.plans import content
 from dinerec.sources import ingest
 from dinerec.sources.tables import REQUEST_SCHEMA, REVIEW_SCHEMA
-from dinerec.streaming.sinks import batch_writer, latest_per_key, read_batches
+from dinerec.streaming.sinks import batch_writer, read_batches, read_latest, snapshot_if_due
 
 # Files read per micro-batch; bounds the size of one batch on a large backlog.
 MAX_FILES_PER_TRIGGER = 100
@@ -62,6 +62,10 @@ def request_stream(spark: SparkSession, path: str, max_files: int = MAX_FILES_PE
     return parquet_stream(spark, path, REQUEST_SCHEMA, max_files)
 
 
+# Schema, keys and values of the running aggregates' outputs.
+COUNTS_OUTPUT = ("user_id STRING, n_ratings BIGINT", ["user_id"], ["n_ratings"])
+SUMS_OUTPUT = ("user_id STRING, tag STRING, total DOUBLE", ["user_id", "tag"], ["total"])
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -132,11 +136,12 @@ def ratings_per_user_stream(
             .start()
         )
     _run(query)
+    snapshot_if_due(spark, out_dir, *COUNTS_OUTPUT)
 
 
 def read_ratings_per_user(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, out_dir, "user_id STRING, n_ratings BIGINT")
-    return latest_per_key(rows, ["user_id"], ["n_ratings"])
+    """Current counts: ``(user_id, n_ratings)``."""
+    return read_latest(spark, out_dir, *COUNTS_OUTPUT)
 
 
 def user_profiles_stream(
@@ -168,14 +173,14 @@ def user_profiles_stream(
             .start()
         )
     _run(query)
+    snapshot_if_due(spark, out_dir, *SUMS_OUTPUT)
 
 
 def read_user_profiles(
     spark: SparkSession, out_dir: str, min_ratings: int = ratings.MIN_USER_RATINGS
 ) -> DataFrame:
     """Current profiles of active users: ``(user_id, tag, weight)``."""
-    rows = read_batches(spark, out_dir, "user_id STRING, tag STRING, total DOUBLE")
-    latest = latest_per_key(rows, ["user_id", "tag"], ["total"])
+    latest = read_latest(spark, out_dir, *SUMS_OUTPUT)
     active = latest.where(F.col("tag").isNull() & (F.col("total") >= min_ratings)).select("user_id")
     weights = latest.where(F.col("tag").isNotNull())
     return weights.join(active, "user_id", "left_semi").select(

@@ -9,7 +9,8 @@ import pytest
 from dinerec.operators import catalog, ratings
 from dinerec.plans import content
 from dinerec.sources import ingest, tables
-from dinerec.streaming import pipelines
+from dinerec.sources.models import subfolders
+from dinerec.streaming import pipelines, sinks
 
 
 @pytest.fixture(scope="module")
@@ -62,12 +63,31 @@ def test_counts_stream_resumes(spark, small_dir, feed_dir):
     assert _rows(got) == _rows(expected)
 
 
-def test_profile_stream_matches_batch(spark, small_dir, feed_dir):
+def test_snapshots_replace_the_batches_they_cover(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_BATCHES", 2)
+    out, write = f"{tmp_path}/out", sinks.batch_writer(f"{tmp_path}/out")
+    output = ("k STRING, n INT", ["k"], ["n"])
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 3), (None, 7)]]):
+        write(spark.createDataFrame(rows, output[0]), batch_id)
+        sinks.snapshot_if_due(spark, out, *output)
+    assert len(subfolders(spark, f"{out}/_snapshots")) == 2
+    current = {("a", 3), ("b", 1), ("c", 1), (None, 7)}
+    assert {tuple(r) for r in sinks.read_latest(spark, out, *output).collect()} == current
+    # An interrupted snapshot is passed over, and later batches still count.
+    spark.createDataFrame([("a", 0)], output[0]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{out}/_snapshots/{9:012d}-interrupted")
+    write(spark.createDataFrame([("b", 5)], output[0]), 4)
+    assert {tuple(r) for r in sinks.read_latest(spark, out, *output).collect()} == current - {("b", 1)} | {("b", 5)}
+
+
+def test_profile_stream_matches_batch(spark, small_dir, feed_dir, monkeypatch):
     source = tempfile.mkdtemp(prefix="dinerec-src-")
     work = tempfile.mkdtemp(prefix="dinerec-work-")
     items = tables.read_items(spark, tables.table_path(small_dir, tables.BUSINESSES))
     reviews = tables.read_reviews(spark, tables.table_path(small_dir, tables.REVIEWS))
     model = content.build_content_model(items, reviews)
+    monkeypatch.setattr(sinks, "SNAPSHOT_BATCHES", 1)
     for parts in ([0, 1], [2, 3]):
         _copy_parts(spark, feed_dir, source, parts)
         pipelines.user_profiles_stream(spark, f"{source}/*", model.tf, f"{work}/out", f"{work}/ck")
