@@ -3,14 +3,15 @@
 Language identification, quality rules, exact and near deduplication and packing
 run one after the other; each stage reads what the one before it wrote.
 
-Stages decide by ``doc_id``: rows that repeat an id stay or go together, and a row
-without an id goes.  Null texts have no language and go first.  An empty table
-passes through empty; extra columns are carried along until packing.
+Stages decide by row, not by ``doc_id``: one row of each group of copies stays even
+if the copies share an id, and rows without an id are treated like others.  Null
+texts have no language and go first.  An empty table passes through empty; extra
+columns are carried along until packing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerec.llm import exact_dedup, language, packing, quality, simhash
@@ -20,30 +21,60 @@ from dinerec.session import stored
 MIN_LANGUAGE_SCORE = 0.5
 
 
+# Column that names every row; ``run`` adds it once, and a stage called on its own adds it for itself.
+ROW = "corpus_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stable key for every row, written so that each reading finds the same keys."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` as the operators read them, with the row's key for its id."""
+    return rows.withColumn("doc_id", F.col(ROW))
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, group: str, order: Column) -> DataFrame:
+    """The first row by ``order`` of every ``group``, rows without an id last; ``groups`` has row keys for ids."""
+    ids = rows.select(ROW, F.col("doc_id").cast("long").alias("doc_id"))
+    first = (
+        ids.join(groups.select(F.col("doc_id").alias(ROW), group), ROW)
+        .groupBy(group)
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), order.alias("order"), ROW)).alias("first"))
+    )
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace ``lang`` by the predicted language; documents without a clear one go."""
-    model = language.fit_language_model(docs)
-    found = language.identify_language(docs, model).where(
+    rows = with_row_keys(docs)
+    model = language.fit_language_model(by_row(rows))
+    found = language.identify_language(by_row(rows), model).where(
         (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     )
-    labelled = docs.join(found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred")), "doc_id")
+    labelled = rows.join(found.select(F.col("doc_id").alias(ROW), "lang_pred"), ROW)
     return labelled.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return docs.join(quality.judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = with_row_keys(docs)
+    kept = quality.judge_quality(by_row(rows)).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each distinct text."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each distinct text, the one with the largest id."""
+    rows = with_row_keys(docs)
+    largest_first = F.bitwise_not("doc_id")
+    return one_of_each(rows, exact_dedup.exact_duplicates(by_row(rows)), "keep_id", largest_first).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    rows = with_row_keys(docs)
+    return one_of_each(rows, simhash.near_duplicates(by_row(rows)), "component_id", F.col("doc_id")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,7 +93,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result to the shared folder."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = with_row_keys(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
