@@ -171,18 +171,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 
     * Null, empty and wordless texts have fingerprint zero and are linked like any other.
     * Texts shorter than a shingle are hashed as one shingle.
-    * Repeated rows all appear; rows without ``doc_id`` appear and join the groups but never name one,
-      unless no row of that fingerprint has an id (then it links to nothing and ``component_id`` is null).
+    * Repeated rows all appear, and rows that share an id but not a text are grouped by their own texts.
+    * Rows without ``doc_id`` appear and link groups but never name one; ``component_id`` is null
+      where no row of the group has an id.
     * An empty table gives an empty result; further columns are ignored.
     """
     hashed = materialize(fingerprints(docs, shingle_words))
-    nodes = materialize(
-        hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where(F.col("node").isNotNull())
-    )
-    components = connected_components(near_links(nodes, radius))
-    named = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    nodes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
+    components = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
+    grouped = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
     )
+    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = grouped.join(names, "component").select("fingerprint", "component_id")
     return hashed.join(named, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

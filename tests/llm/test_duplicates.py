@@ -74,6 +74,19 @@ def test_repeated_rows_and_missing_ids_keep_their_place(spark):
     assert sorted((r.group_size, r.kept) for r in exact) == [(1, True), (3, False), (3, False), (3, True)]
 
 
+def test_one_id_with_two_texts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle_words: docs)
+
+    def grouped(prints):
+        rows = spark.createDataFrame(prints, "doc_id long, fingerprint long")
+        return sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(rows).collect()), key=str)
+
+    # Made-up fingerprints: the texts of id 7 are far apart and each has near neighbours of its own.
+    apart = [(3, 0xFFFF), (7, 0x1FFFF), (7, 0xFFFF << 32), (9, 0x1FFFF << 32), (None, 0x7FFF << 48)]
+    assert grouped(apart) == [(3, 3), (7, 3), (7, 7), (9, 7), (None, None)]
+    assert grouped([(5, 0b1), (5, 0b11), (6, 0b111)]) == [(5, 5), (5, 5), (6, 5)]
+
+
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, exact_dedup.exact_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
