@@ -76,6 +76,31 @@ def test_license_notices(spark):
     assert licenses.find_licenses(frame(spark, texts), templates.limit(0)).count() == 0
 
 
+def test_standard_headers_name_their_own_license(spark):
+    free = "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    terms = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\nlist of conditions and the following disclaimer.\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\nthis list of conditions and the following disclaimer in the documentation\nand/or other materials provided with the distribution.\n"
+    )
+    names = "3. Neither the name of the University nor the names of its contributors\nmay be used to endorse or promote products derived from this software\nwithout specific prior written permission.\n"
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\nAND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE\nIMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE\nDISCLAIMED.'
+    headers = [
+        ("GPL-2.0", free.format("program", ";", "General Public", ";", "2")),
+        ("GPL-3.0", free.format("program", ":", "General Public", ",", "3")),
+        ("LGPL-2.1", free.format("library", ";", "Lesser General Public", ";", "2.1")),
+        ("LGPL-3.0", free.format("program", ":", "Lesser General Public", ",", "3")),
+        ("AGPL-3.0", free.format("program", ":", "Affero General Public", ",", "3")),
+        ("BSD-2-Clause", terms + disclaimer),
+        ("BSD-3-Clause", terms + names + disclaimer),
+        ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ]
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, notice string")
+    found = licenses.find_licenses(frame(spark, [text for _, text in headers]), templates).collect()
+    assert {r.doc_id: [x.license for x in r.licenses] for r in found} == {i: [name] for i, (name, _) in enumerate(headers)}
+
+
 def plain_best_fit(pieces, capacity):
     bins, chosen = [], [None] * len(pieces)
     for i in sorted(range(len(pieces)), key=lambda i: -pieces[i][0]):
