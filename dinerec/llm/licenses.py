@@ -1,7 +1,7 @@
 """Licence notices in documents, recognised by the Dice coefficient of word bigrams.
 
-Only DataFrame functions: passages and templates are compared through a join on
-their bigrams, after size bounds have ruled out passages that cannot match.
+Only DataFrame functions: rare bigrams of the templates point to the places of a
+text that can hold a notice, and the passages around them are compared in full.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Least Dice coefficient of a match.
 SIMILARITY = 0.8
+# What ends a sentence, a line and a paragraph, in the characters between two words.
+BREAKS = {"sentences": r"[.!?]\s", "lines": r"\n", "paragraphs": r"\n\s*\n"}
 
 
 def _gnu_header(work: str, license: str, version: str) -> str:
@@ -115,62 +117,123 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"))
 
 
-def bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words; none for fewer than two words."""
-    pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+def pairs(words: Column) -> Column:
+    """The pairs of neighbouring words in order; none for fewer than two words."""
+    joined = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    return F.when(F.size(words) > 1, joined).otherwise(F.array().cast("array<string>"))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Find the licence notices in every document.
 
     Reads ``doc_id`` and ``text``, and ``license`` and ``notice`` from ``templates``,
-    a short list.  Every line and every paragraph of a text is compared with every
-    template, and goes to the licence of the most similar one (ties: the first by
-    name).  Returns one row per document with a notice: ``doc_id`` and ``licenses``,
-    its licences in order, each with its best ``similarity``.
+    a short list.  A notice may stand anywhere in a text: sentences, lines,
+    paragraphs and stretches as long as a template are compared with the templates.
+    Of passages that overlap, the most similar one counts (ties: the longer, then the
+    first licence by name).  Returns one row per document with a notice: ``doc_id``
+    and ``licenses``, its licences in order, each with its best ``similarity``.
 
-    A passage of ``n`` bigrams can only reach similarity ``s`` with a template of
-    ``m`` bigrams if ``s / (2 - s) <= n / m <= (2 - s) / s``; others are never
-    compared.  The bound counts a passage's repeated bigrams too.
+    A passage that reaches similarity ``s`` shares at least ``s / (2 - s)`` of a
+    template's bigrams, so it holds one of any larger rest of them.  The longest
+    bigrams of each template, rare in other texts, are that rest: only passages
+    around them are compared, and only if their size allows the similarity.
 
     * Null and empty texts hold no notice; passages of one word match nothing.
     * Rows that repeat a ``doc_id`` are reported together; an empty table gives an empty result.
     * Further columns are ignored.
     """
     reach = (2 - similarity) / similarity
-    grams = templates.select(
-        "license",
-        F.monotonically_increasing_id().alias("template"),
-        bigrams(normalised_words(F.col("notice"))).alias("grams"),
+    words = normalised_words(F.col("notice"))
+    known = templates.select("license", F.size(words).alias("template_words"), pairs(words).alias("in_order")).withColumn(
+        "template_grams", F.array_distinct("in_order")
     )
-    known = grams.select("license", "template", F.size("grams").alias("template_size"), F.explode("grams").alias("gram"))
-    bounds = grams.agg(F.min(F.size("grams")), F.max(F.size("grams"))).first()
-    least, most = (bounds[0] or 0) / reach, (bounds[1] or 0) * reach
-    size = F.size("grams")
+    rest = F.floor(F.size("template_grams") * (1 - 1 / reach) + 1e-9).cast("int") + 1
+    by_length = F.array_sort(F.transform("template_grams", lambda gram: F.struct((-F.length(gram)).alias("order"), gram.alias("gram"))))
+    anchors = known.withColumn("anchor", F.explode(F.slice(by_length, F.lit(1), rest)["gram"])).select(
+        "license", "template_words", "template_grams", "anchor", F.array_position("in_order", F.col("anchor")).cast("int").alias("offset")
+    )
+    listed = anchors.select("anchor", "template_words").collect()  # a few hundred rows
+    around = int(reach * max((row.template_words for row in listed), default=0)) + 1
+    starts = sorted({row.anchor.split(" ")[0] for row in listed})
+    at_anchor = lambda i: F.get("words", i - 1).isin(starts) & F.concat_ws(" ", F.get("words", i - 1), F.get("words", i)).isin(
+        sorted({row.anchor for row in listed})
+    )
+    extracted = lambda pattern: F.regexp_extract_all(F.lower("text"), F.lit(pattern))
+    # The row number, which is not deterministic, keeps the words from being extracted anew for each use.
+    rows = docs.select(
+        "doc_id",
+        F.monotonically_increasing_id().alias("row"),
+        normalised_words(F.col("text")).alias("words"),
+        extracted(r"[\p{L}\p{N}]+([^\p{L}\p{N}]*)").alias("gaps"),
+    ).where(F.size("words") > 1)
+    skipped = F.greatest(F.col("at") - around, F.lit(0))
+    ends = lambda pattern: F.filter(F.sequence(F.lit(1), F.size("gaps")), lambda i: F.get("gaps", i - 1).rlike(pattern))
+    near = (
+        rows.withColumn("at", F.explode(F.filter(F.sequence(F.lit(1), F.size("words") - 1), at_anchor)))
+        .select(
+            "doc_id",
+            "row",
+            F.concat_ws(" ", F.get("words", F.col("at") - 1), F.get("words", F.col("at"))).alias("anchor"),
+            skipped.alias("skipped"),
+            (F.col("at") - skipped).alias("at"),
+            *(F.slice(name, skipped + 1, F.lit(2 * around)).alias(name) for name in ("words", "gaps")),
+        )
+        .select("doc_id", "row", "anchor", "skipped", "at", "words", *(ends(pattern).alias(kind) for kind, pattern in BREAKS.items()))
+    )
+    start = F.col("at") - F.col("offset") + 1
+    spans = [
+        F.struct(
+            F.greatest(start, F.lit(1)).alias("first"),
+            F.least(start + F.col("template_words") - 1, F.size("words")).alias("last"),
+        ),
+        *(
+            F.struct(
+                (F.coalesce(F.array_max(F.filter(kind, lambda i: i < F.col("at"))), F.lit(0)) + 1).alias("first"),
+                F.coalesce(F.array_min(F.filter(kind, lambda i: i >= F.col("at"))), F.size("words")).alias("last"),
+            )
+            for kind in BREAKS
+        ),
+    ]
+    size, template_size = F.size("grams"), F.size("template_grams")
+    length = F.col("span.last") - F.col("span.first")
     passages = (
-        docs.select(
+        near.join(F.broadcast(anchors), "anchor")
+        .withColumn("span", F.explode(F.array_distinct(F.array(*spans))))
+        .where(length.between(template_size / reach, template_size * reach))
+        .withColumn("grams", F.array_distinct(pairs(F.slice("words", F.col("span.first"), length + 1))))
+        .withColumn("similarity", 2 * F.size(F.array_intersect("grams", "template_grams")) / (size + template_size))
+        .where(F.col("similarity") >= similarity)
+        .select(
             "doc_id",
-            F.explode(F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))).alias("passage"),
+            "row",
+            F.struct(
+                (-F.col("similarity")).alias("order"),
+                (-length).alias("shortness"),
+                "license",
+                "similarity",
+                (F.col("skipped") + F.col("span.first")).alias("first"),
+                (F.col("skipped") + F.col("span.last")).alias("last"),
+            ).alias("passage"),
         )
-        .where(F.length("passage") > 2 * least)  # a word and its separator take two characters at least
-        .select("doc_id", F.monotonically_increasing_id().alias("passage"), normalised_words(F.col("passage")).alias("words"))
-        .where((F.size("words") - 1).between(least, most))
-        .select("doc_id", "passage", bigrams(F.col("words")).alias("grams"))
-        .select("doc_id", "passage", size.alias("size"), F.explode("grams").alias("gram"))
     )
-    dice = 2 * F.count("*") / (F.col("size") + F.col("template_size"))
+    apart = lambda chosen, passage: ~F.exists(
+        chosen, lambda other: (other["first"] <= passage["last"]) & (passage["first"] <= other["last"])
+    )
     return (
-        passages.join(F.broadcast(known), "gram")  # a few hundred rows
-        .where(F.col("size").between(F.col("template_size") / reach, F.col("template_size") * reach))
-        .groupBy("doc_id", "passage", "size", "license", "template", "template_size")
-        .agg(dice.alias("similarity"))
-        .where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "passage")
-        .agg(F.min_by(F.struct("license", "similarity"), F.struct(-F.col("similarity"), "license")).alias("best"))
-        .select("doc_id", "best.license", "best.similarity")
-        .groupBy("doc_id", "license")
-        .agg(F.max("similarity").alias("similarity"))
+        passages.groupBy("row", "doc_id")
+        .agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+        .select(
+            "doc_id",
+            F.explode(
+                F.aggregate(
+                    "passages",
+                    F.filter("passages", lambda _: F.lit(False)),
+                    lambda chosen, passage: F.when(apart(chosen, passage), F.concat(chosen, F.array(passage))).otherwise(chosen),
+                )
+            ).alias("best"),
+        )
+        .groupBy("doc_id", "best.license")
+        .agg(F.max("best.similarity").alias("similarity"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("license", "similarity"))).alias("licenses"))
     )

@@ -101,6 +101,21 @@ def test_standard_headers_name_their_own_license(spark):
     assert {r.doc_id: [x.license for x in r.licenses] for r in found} == {i: [name] for i, (name, _) in enumerate(headers)}
 
 
+def test_notices_within_other_words(spark):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    texts = [
+        "Copyright 2021 Example Authors. Released under the MIT License. See the file LICENSE for details.",
+        f"The tools in this folder were written for a workshop on maps and are still in use there. {notice}",
+        f"{'many words come before ' * 300}{notice} {'and more follow ' * 300} licensed under CC BY-SA 4.0 {'and end ' * 50}",
+    ]
+    templates = spark.createDataFrame(licenses.TEMPLATES, "license string, notice string")
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.find_licenses(frame(spark, texts), templates).collect()}
+    assert found == {0: ["MIT"], 1: ["GPL-3.0"], 2: ["CC-BY-SA-4.0", "GPL-3.0"]}
+
+
 def plain_best_fit(pieces, capacity):
     bins, chosen = [], [None] * len(pieces)
     for i in sorted(range(len(pieces)), key=lambda i: -pieces[i][0]):
