@@ -30,9 +30,9 @@ MAX_REPEAT_PERCENT = 20
 
 # Items a quantile sketch keeps exactly; larger groups are summarised within about 0.3 % of rank.
 SKETCH_SIZE = 1024
-# Documents a (language, source) group needs for thresholds of its own; smaller groups use
-# their language's merged sketch, and languages below it the merged sketch of all.
-MIN_GROUP = 200
+# Documents at which a group's own spread and that of the wider group count equally; a few documents
+# show where their group lies, but not yet how far it spreads.
+EVEN_WEIGHT = 20
 # A value is an outlier beyond this many spreads outside the middle half of its group.
 OUTLIER_SPREADS = 4
 # The judged ratios, each as SQL and with the least spread that counts as a real difference between texts.
@@ -96,6 +96,10 @@ def thresholds(measured: DataFrame) -> DataFrame:
 
     One sketch per language, source and ratio is built in a single aggregation;
     the coarser levels merge these sketches instead of reading the rows again.
+
+    The middle half is always the group's own.  Its spread is blended with that of
+    the language, and the language's with that of all documents, by weights that rise
+    smoothly with the number of documents, so no group changes its rule at some size.
     """
     groups = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
@@ -106,25 +110,21 @@ def thresholds(measured: DataFrame) -> DataFrame:
     by_language = groups.groupBy("lang").agg(*merged)
     overall = groups.agg(*merged)
     level = lambda table, prefix, *keys: table.select(*keys, F.struct("n", *RATIOS).alias(prefix))
-    chosen = (
+    levels = (
         level(groups, "own", "lang", "source")
         .join(level(by_language, "language", "lang"), "lang")
         .join(F.broadcast(level(overall, "all")))  # one row
-        .select(
-            "lang",
-            "source",
-            F.when(F.col("own.n") >= MIN_GROUP, F.col("own"))
-            .when(F.col("language.n") >= MIN_GROUP, F.col("language"))
-            .otherwise(F.col("all"))
-            .alias("sketch"),
-        )
     )
     bounds = []
     for name, (_, least_spread) in RATIOS.items():
-        low, high = (F.kll_sketch_get_quantile_double(f"sketch.{name}", F.lit(rank)) for rank in (0.25, 0.75))
-        reach = OUTLIER_SPREADS * F.greatest(high - low, F.lit(least_spread))
-        bounds += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
-    return materialize(chosen.select("lang", "source", *bounds))
+        quantile = lambda prefix, rank, name=name: F.kll_sketch_get_quantile_double(f"{prefix}.{name}", F.lit(rank))
+        spread = quantile("all", 0.75) - quantile("all", 0.25)
+        for prefix in ("language", "own"):
+            weight = F.col(f"{prefix}.n") / (F.col(f"{prefix}.n") + EVEN_WEIGHT)
+            spread = weight * (quantile(prefix, 0.75) - quantile(prefix, 0.25)) + (1 - weight) * spread
+        reach = OUTLIER_SPREADS * F.greatest(spread, F.lit(least_spread))
+        bounds += [(quantile("own", 0.25) - reach).alias(f"{name}_low"), (quantile("own", 0.75) + reach).alias(f"{name}_high")]
+    return materialize(levels.select("lang", "source", *bounds))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

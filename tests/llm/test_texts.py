@@ -47,6 +47,15 @@ def test_thresholds_follow_the_group(spark):
     assert verdicts[5001].base_failed and verdicts[5001].n_words == 0
 
 
+def test_small_sources_have_thresholds_of_their_own(spark):
+    # Made-up tables of symbols are the style of one small source under a large language.
+    rng = random.Random(3)
+    text = lambda end: " ".join(f"word{rng.randrange(9999)}{end}" for _ in range(40))
+    rows = [(i, text(""), "en", "news") for i in range(600)] + [(1000 + i, text("|$$"), "en", "tables") for i in range(30)]
+    docs = spark.createDataFrame([*rows, (5000, text("|$$"), "en", "news")], "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in quality.judge_quality(docs).where("NOT kept").collect()] == [5000]
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     held_out = language.in_held_out_fold("doc_id")
