@@ -68,6 +68,8 @@ def _tokenizer(definition: str) -> Tokenizer:
     """The tokenizer with the template's markers as special tokens and untrimmed offsets."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()  # a definition may store both
+    tokenizer.no_padding()
     tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
     return tokenizer

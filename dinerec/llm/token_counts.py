@@ -36,7 +36,10 @@ def pre_tokens(text: pa.Scalar) -> list[bytes]:
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a definition, shared by the tasks that run in one Python worker."""
-    return Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()  # a definition may store both
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def distinct_pre_tokens(texts: DataFrame, definition: str) -> DataFrame:

@@ -47,10 +47,26 @@ def test_token_counts_equal_the_library(spark, share, monkeypatch):
     monkeypatch.setattr(token_counts, "COMMON_SHARE", share)
     texts = [*odd_texts(300), "same words twice", "same words twice"]
     library = Tokenizer.from_file(WORDS)
+    library.no_truncation()
+    library.no_padding()
     found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(frame(spark, texts), WORDS).collect()}
     assert found == {i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False))) for i, t in enumerate(texts)}
 
 
+def test_stored_truncation_and_padding_are_ignored():
+    text = "a long text of many words " * 9
+    for module, path in ((chat, BYTES), (token_counts, WORDS)):
+        plain = Tokenizer.from_file(path)
+        plain.no_truncation()
+        plain.no_padding()
+        cut = Tokenizer.from_file(path)
+        cut.enable_truncation(4)
+        cut.enable_padding(length=99)
+        for sample in (text, "short"):
+            found = module._tokenizer(cut.to_str()).encode(sample, add_special_tokens=False)
+            assert found.ids == plain.encode(sample, add_special_tokens=False).ids
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert byte_bpe.encode_texts(none, RANKS).count() == 0
