@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerec.llm import byte_bpe, chat, exact_dedup, language, licenses, packing, quality, simhash, token_counts, warc
+from dinerec.llm import byte_bpe, chat, exact_dedup, language, licenses, packing, passages, quality, simhash, token_counts, warc
 from dinerec.session import new_work_dir, removed_with_session
 
 # Longest document, in tokens, that fits a training context.
@@ -128,3 +128,14 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a training context."""
     counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document when passages that occur more than once go, as a digest."""
+    return passages.remove_repeated_passages(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
