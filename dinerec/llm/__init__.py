@@ -6,6 +6,7 @@ Each module is one operator over a table of documents, pages or conversations:
 ``exact_dedup``   byte-identical texts found by a distributed content sort;
 ``passages``      removal of passages that occur more than once, by suffix sorting;
 ``suffix_sort``   blockwise suffix sorting of one shard's texts;
+``periodic_runs``  stretches of words that repeat themselves, reduced to one period;
 ``language``      language identification with word-first n-gram backoff;
 ``quality``       text measures and per-group adaptive thresholds;
 ``licenses``      licence notices recognised by bigram overlap;

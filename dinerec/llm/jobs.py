@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerec.llm import byte_bpe, chat, exact_dedup, language, licenses, packing, passages, quality, simhash, token_counts, warc
+from dinerec.llm import byte_bpe, chat, exact_dedup, language, licenses, packing, passages, periodic_runs, quality, simhash, token_counts, warc
 from dinerec.session import new_work_dir, removed_with_session
 
 # Longest document, in tokens, that fits a training context.
@@ -139,3 +139,22 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run of words, and digests of all runs and of the collapsed text."""
+    # Negated starts and periods make the greatest struct the longest run, the first of equal ones.
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"], run.alias("run"))))
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return (
+        periodic_runs.collapse_runs(docs)
+        .withColumn("longest", longest["run"])
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            *(f"longest.{name}" for name in ("start", "length", "period")),
+            F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
