@@ -14,6 +14,7 @@ Each module is one operator over a table of documents, pages or conversations:
 ``token_counts``  token counts through distinct pre-tokens;
 ``chat``          chat rendering with token-aligned loss masks;
 ``packing``       best-fit packing of documents into training sequences;
+``hard_negatives``  hard negatives of embeddings from an inverted multi-index;
 ``warc``          WARC archives with a byte-range index;
 ``components``    connected components, shared by the duplicate operators;
 ``jobs``          the operators applied to whole tables, as ``(spark, tables_dir)`` jobs.
