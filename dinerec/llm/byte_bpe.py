@@ -16,7 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The split pattern that belongs to the rank files.
@@ -114,13 +114,21 @@ class ByteBPE(dict):
         packed = self[piece] = np.array(self.encode_piece(piece.encode()), TOKEN_ID).tobytes()
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
+    def encoded_pieces(self, text: str) -> Iterator[bytes]:
+        """Packed ids of each of the text's pieces."""
         if len(self) > CACHED_PIECES:
             self.clear()
         if len(self.pairs) > CACHED_PAIRS:
             self.pairs.clear()
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+        return map(self.__getitem__, self.pieces(text))
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
+        return b"".join(self.encoded_pieces(text))
+
+    def count(self, text: str) -> int:
+        """Number of tokens of ``text``."""
+        return sum(map(len, self.encoded_pieces(text))) // TOKEN_ID.itemsize
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, TOKEN_ID).tolist()))
@@ -156,6 +164,19 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary")
 
 
+def n_tokens_of(text: str, rank_file: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Number of tokens of the column ``text``, as ``encode_texts`` counts them."""
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        coder = _coder(ranks, pattern)
+        return pa.array([coder.count(text.as_py() or "") for text in texts], pa.int64())
+
+    return count.asNondeterministic()(text)  # so that no plan evaluates it twice
+
+
 def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``, to the rows of ``encode_texts``; null ids stay null."""
     with open(rank_file, "rb") as file:

@@ -195,6 +195,7 @@ def mine_hard_negatives(embeddings: DataFrame, anchor_every: int = 100, scale: i
     width = max(width or 0, 2)
     vectors = vectors.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector"))))
     sample = np.array([r[0] for r in vectors.orderBy(F.xxhash64("row")).select("vector").limit(CODEBOOK_SAMPLE).collect()]).reshape(-1, width)
+    sample = sample if len(sample) else np.zeros((1, width))
     codebooks = [fit_codebook(part) for part in (sample[:, : width // 2], sample[:, width // 2 :])]
     shards = -(-n_vectors // SHARD_VECTORS) or 1
 

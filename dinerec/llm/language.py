@@ -18,10 +18,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds of the fitted model: labelled documents read per language (an expected number, drawn
-# by a hash of the id) and the most frequent words kept over all languages.
-SAMPLE_DOCS = 3000
-MODEL_WORDS = 50_000
+# Labelled documents that the model learns from, per language (an expected number, drawn by a hash
+# of id and text). It bounds the model's size; every word of these documents is learned.
+SAMPLE_DOCS = 500
 # Longest character n-gram tried for an unseen word; word edges count as characters.
 LONGEST_GRAM = 5
 # Words whose scores a task remembers between documents.
@@ -80,26 +79,25 @@ def build_model(word_counts: Iterable[tuple[str, str, int]]) -> LanguageModel:
     return LanguageModel(uuid.uuid4().hex, languages, _log_shares(words), grams)
 
 
-def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, model_words: int = MODEL_WORDS) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a bounded sample of ``labelled`` documents.
 
-    About ``sample_docs`` documents per language are drawn by a hash of ``doc_id``;
-    rows without text or language are left out.  The fitted word table holds at
-    most ``model_words`` rows, so the model has a fixed size bound.
+    About ``sample_docs`` documents per language are drawn by a hash of ``doc_id`` and
+    ``text``, all of a language with fewer, so every language is learned and the
+    sample does not depend on how the table is partitioned.  Rows without text or
+    language are left out.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().collect())
     if not sizes:
         return build_model([])
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     counts = (
         labelled.where(draw < F.element_at(shares, F.col("lang")))
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .orderBy(F.desc("count"), "word", "lang")
-        .limit(model_words)
     )
     return build_model(counts.collect())
 
@@ -138,6 +136,20 @@ def _word_scores(model: LanguageModel) -> _WordScores:
     return _WordScores(model)
 
 
+def language_of(text: str, model: LanguageModel) -> Column:
+    """The language of the column ``text`` as a struct of ``lang_pred`` and ``score``."""
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        scores = _word_scores(model)
+        found = [scores.predict(text.as_py() or "") for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"]
+        )
+
+    return predict.asNondeterministic()(text)  # so that no plan evaluates it twice
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict each document's language from its whole text alone.
 
@@ -149,17 +161,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     * Ties go to the language that sorts first.
     * Repeated rows all appear; an empty table gives an empty result; further columns are ignored.
     """
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = _word_scores(model)
-        for batch in batches:
-            found = [scores.predict(text.as_py() or "") for text in batch.column(1)]
-            yield pa.record_batch(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), language_of("text", model).alias("found")).select("doc_id", "found.*")
 
 
 def in_held_out_fold(key: str, folds: int = 5) -> Column:

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of a sequence: about 2,048 tokens at four bytes each.
-SEQUENCE_BYTES = 8192
+from dinerec.session import materialize
+
+# Tokens of a training sequence.
+SEQUENCE_TOKENS = 2048
 # Expected pieces packed together; a task's memory and search are bounded by this.
 SHARD_PIECES = 4096
 
@@ -59,13 +61,14 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int) -> list[in
     return chosen
 
 
-def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_BYTES) -> DataFrame:
-    """Pack whole documents into sequences of ``capacity`` UTF-8 bytes.
+def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_TOKENS, size: Column | None = None) -> DataFrame:
+    """Pack whole documents into sequences of ``capacity`` tokens.
 
-    Reads ``doc_id``, ``text`` and ``source``; ``cluster`` names a document's
-    duplicate cluster, by default the digest of its text.  Returns one row per
-    piece: ``doc_id``, ``piece``, ``start`` and ``length`` (bytes of the text),
-    ``bin_id`` and ``bin_offset``, where the piece begins in its sequence.
+    Reads ``doc_id``, ``text`` and ``source``.  ``size`` is a document's number of
+    tokens, as a tokenizer counts them; by default every UTF-8 byte is a token.
+    ``cluster`` names its duplicate cluster, by default the digest of its text.
+    Returns one row per piece: ``doc_id``, ``piece``, ``start`` and ``length`` (tokens
+    of the document), ``bin_id`` and ``bin_offset``, where the piece begins in its sequence.
 
     A document longer than a sequence fills whole sequences of its own and only
     its last piece is packed with others.  Pieces are dealt to shards of bounded
@@ -77,12 +80,16 @@ def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int
     * Repeated rows all appear; they share a cluster and so never share a sequence.
     * An empty table gives an empty result; further columns are ignored.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0))
     digest = F.xxhash64(F.coalesce("text", F.lit(""))) if cluster is None else cluster
-    rows = docs.select(F.col("doc_id").cast("long"), "source", digest.alias("cluster"), size.cast("long").alias("size"))
+    # Rows without an id are dealt by their position.
+    deal = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id()), F.lit("shard"))
+    rows = materialize(
+        docs.select(F.col("doc_id").cast("long"), "source", digest.alias("cluster"), size.cast("long").alias("size"), deal.alias("deal"))
+    )
     last = F.greatest(F.ceil(F.col("size") / capacity) - 1, F.lit(0))
-    shards = -(-docs.count() // SHARD_PIECES) or 1
-    tails = rows.withColumn("piece", last).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)))
+    shards = -(-rows.count() // SHARD_PIECES) or 1
+    tails = rows.withColumn("piece", last).withColumn("shard", F.pmod("deal", F.lit(shards)))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("size", "ascending"), ("cluster", "ascending")])

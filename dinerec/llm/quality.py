@@ -9,14 +9,13 @@ own distribution.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinerec.session import materialize
+from dinerec.session import broadcast_if_small, materialize
 
 WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
@@ -76,19 +75,16 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lang, source, *MEASURES)`` per row; a null text has no words."""
+def measures_of(text: str) -> Column:
+    """A struct of the ``MEASURES`` of the column ``text``; a null text has no words."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [measure(text.as_py() or "") for text in batch.column(3)]
-            columns = np.array(values, np.int64).reshape(-1, len(MEASURES)).T
-            yield pa.record_batch(
-                [*batch.columns[:3], *map(pa.array, columns)], ["doc_id", "lang", "source", *MEASURES]
-            )
+    @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
+    def measure_texts(texts: pa.Array) -> pa.Array:
+        values = [measure(text.as_py() or "") for text in texts]
+        columns = np.array(values, np.int64).reshape(-1, len(MEASURES)).T
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), list(MEASURES))
 
-    schema = "doc_id long, lang string, source string, " + ", ".join(f"{name} long" for name in MEASURES)
-    return docs.select(F.col("doc_id").cast("long"), "lang", "source", "text").mapInArrow(rows, schema)
+    return measure_texts.asNondeterministic()(text)  # so that no plan evaluates it twice
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
@@ -127,6 +123,25 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return materialize(levels.select("lang", "source", *bounds))
 
 
+def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``carried`` columns, the group and the measures of every row, and whether it fails the base rules."""
+    # A prefix tells a missing name from an empty one.
+    groups = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(c) for c in ("lang", "source"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    names = [f"carried_{i}" for i in range(len(carried))]
+    rows = docs.select(*(c.alias(name) for c, name in zip(carried, names, strict=True)), *groups, measures_of("text").alias("measures"))
+    return rows.select(*names, "lang", "source", "measures.*").withColumn("base_failed", failed)
+
+
+def _judged(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``kept``, the verdict by the thresholds of each row's group."""
+    inside = F.lit(True)
+    for name, (ratio, _) in RATIOS.items():
+        inside = inside & F.expr(ratio).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+    bounds = broadcast_if_small(thresholds(measured.where("NOT base_failed")))
+    return measured.join(bounds, ["lang", "source"], "left").withColumn("kept", ~F.col("base_failed") & inside)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measure every document and decide whether it stays.
 
@@ -143,17 +158,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     * Null languages and sources form groups of their own.
     * Repeated rows all appear; an empty table gives an empty result; further columns are ignored.
     """
-    named = docs.select("doc_id", "text", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")))
-    measured = materialize(measure_texts(named)).withColumn(
-        "base_failed",
-        (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
-    )
-    inside = F.lit(True)
-    for name, (ratio, _) in RATIOS.items():
-        inside = inside & F.expr(ratio).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
-    return measured.join(thresholds(measured.where("NOT base_failed")), ["lang", "source"], "left").select(
-        "doc_id",
-        *MEASURES[:5],
-        "base_failed",
-        (~F.col("base_failed") & inside).alias("kept"),
-    )
+    measured = materialize(_measured(docs, F.col("doc_id").cast("long")))
+    return _judged(measured).select(F.col("carried_0").alias("doc_id"), *MEASURES[:5], "base_failed", "kept")
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` would keep, with all their columns.
+
+    Texts are measured twice, for the thresholds and for the verdict, so that none is shuffled or stored.
+    """
+    return _judged(_measured(docs, F.struct("*"))).where("kept").select("carried_0.*")

@@ -14,10 +14,10 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinerec.llm.components import connected_components
+from dinerec.llm.components import connected_components, spread_join
 from dinerec.session import materialize
 
 HASH_SEED = 42
@@ -48,19 +48,25 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > len(hashes)).view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` of each row's whole text, the fingerprint as a signed long.
+def fingerprint_of(text: str, shingle_words: int) -> Column:
+    """Fingerprint of the column ``text`` as a signed long; 0 for null and wordless texts."""
 
-    Null and wordless texts have fingerprint 0.
-    """
+    @F.arrow_udf("long")
+    def hash_texts(texts: pa.Array) -> pa.Array:
+        hashes = (fingerprint(t.as_py() or b"", shingle_words) for t in texts.cast(pa.binary()))
+        return pa.array(np.fromiter(hashes, np.uint64, len(texts)).view(np.int64))
+
+    return hash_texts.asNondeterministic()(text)  # so that no plan evaluates it twice
+
+
+def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(doc_id, fingerprint)`` of each row's whole text."""
+    return docs.select(F.col("doc_id").cast("long"), fingerprint_of("text", shingle_words).alias("fingerprint"))
 
-    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            values = np.fromiter((fingerprint(t.as_py() or b"", shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hash_texts, "doc_id long, fingerprint long")
+def as_hex(fingerprint: str) -> Column:
+    """The 16 lower-case hex digits of a fingerprint column."""
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
 class _Groups:
@@ -166,24 +172,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     """Group documents whose SimHash fingerprints are linked by steps of at most ``radius`` bits.
 
     Reads ``doc_id`` and ``text``; returns one row per input row: ``doc_id``,
-    ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id``
-    reachable, the row's own included.
+    ``fingerprint`` (16 hex digits), ``component_id``, the smallest ``doc_id``
+    reachable, the row's own included, and ``kept``, true for the row of that id.
 
     * Null, empty and wordless texts have fingerprint zero and are linked like any other.
     * Texts shorter than a shingle are hashed as one shingle.
     * Repeated rows all appear, and rows that share an id but not a text are grouped by their own texts.
     * Rows without ``doc_id`` appear and link groups but never name one; ``component_id`` is null
       where no row of the group has an id.
+    * Rows that share the kept row's id and fingerprint are marked ``kept`` like it.
     * An empty table gives an empty result; further columns are ignored.
     """
     hashed = materialize(fingerprints(docs, shingle_words))
     nodes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
     components = connected_components(near_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
-    grouped = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    linked = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = grouped.join(names, "component").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    first = F.min(F.struct(F.col("smallest").isNull(), "smallest", "fingerprint")).alias("first")
+    named = spread_join(linked, linked.groupBy("component").agg(first), "component", by="fingerprint")
+    leads = F.col("first.fingerprint") == F.col("fingerprint")
+    groups = named.select("fingerprint", F.col("first.smallest").alias("component_id"), leads.alias("leads"))
+    return hashed.join(groups, "fingerprint", "left").select(
+        "doc_id",
+        as_hex("fingerprint").alias("fingerprint"),
+        "component_id",
+        (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"),
     )

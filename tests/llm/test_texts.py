@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dinerec.llm import language, licenses, packing, quality
 
@@ -69,6 +70,26 @@ def test_language_of_held_out_documents(spark, small_dir):
     assert language.identify_language(odd, nothing).where("lang_pred != 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_in_full(spark):
+    # Made-up languages: four large ones, and a small one whose words hardly repeat.
+    rng = random.Random(6)
+    text = lambda letters, size: " ".join("".join(rng.choice(letters) for _ in range(size)) for _ in range(40))
+    rows = [(text(letters, 4), lang) for lang, letters in zip("abcd", ("aeou", "bdfg", "klmn", "prst"), strict=True) for _ in range(300)]
+    rows += [(text("vwxyzi", 9), "rare") for _ in range(80)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    held_out = language.in_held_out_fold("doc_id")
+    model = language.fit_language_model(docs.where(~held_out), sample_docs=100)
+    assert model.languages == ("a", "b", "c", "d", "rare")
+    found = docs.where(held_out).select("lang", language.language_of("text", model)["lang_pred"].alias("found")).collect()
+    assert all(r.lang == r.found for r in found) and any(r.lang == "rare" for r in found)
+
+
+def test_rows_without_ids_spread_over_shards(spark):
+    docs = spark.range(9000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same").alias("text"), F.lit(None).cast("string").alias("source"))
+    shards = packing.pack_documents(docs).groupBy(F.substring_index("bin_id", "-", 1)).count().collect()
+    assert len(shards) == 3 and all(row["count"] > 2500 for row in shards)
+
+
 def test_license_notices(spark):
     texts = [
         "Some prose.\n\nReleased under the MIT license",
