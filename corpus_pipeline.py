@@ -6,7 +6,8 @@ run one after the other; each stage reads what the one before it wrote.
 Stages decide by row, not by ``doc_id``: one row of each group of copies stays even
 if the copies share an id, and rows without an id are treated like others.  Null
 texts have no language and go first.  An empty table passes through empty; extra
-columns are carried along until packing.
+columns are carried along until packing, whatever their names.  Packing counts
+tokens with the tokenizer in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -14,72 +15,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerec.llm import exact_dedup, language, packing, quality, simhash
+from dinerec.llm import exact_dedup, jobs, language, quality, simhash
 from dinerec.session import stored
 
 # Least probability of the predicted language.
 MIN_LANGUAGE_SCORE = 0.5
+# Words of a shingle and differing bits of two fingerprints that are still near.
+SHINGLE_WORDS, RADIUS = 4, 4
 
 
-# Column that names every row; ``run`` adds it once, and a stage called on its own adds it for itself.
-ROW = "corpus_row"
+def keep_chosen(docs: DataFrame, content: Column, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``content`` and id are in ``chosen``, one row for each.
 
-
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stable key for every row, written so that each reading finds the same keys."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-
-
-def by_row(rows: DataFrame) -> DataFrame:
-    """``rows`` as the operators read them, with the row's key for its id."""
-    return rows.withColumn("doc_id", F.col(ROW))
-
-
-def one_of_each(rows: DataFrame, groups: DataFrame, group: str, order: Column) -> DataFrame:
-    """The first row by ``order`` of every ``group``, rows without an id last; ``groups`` has row keys for ids."""
-    ids = rows.select(ROW, F.col("doc_id").cast("long").alias("doc_id"))
-    first = (
-        ids.join(groups.select(F.col("doc_id").alias(ROW), group), ROW)
-        .groupBy(group)
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), order.alias("order"), ROW)).alias("first"))
-    )
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi")
+    ``chosen`` holds the columns ``content`` and ``doc_id``.  Joining on both spreads a large group
+    of copies over all tasks.
+    """
+    rows = docs.select(F.struct("*").alias("row"), content.alias("content"), F.col("doc_id").cast("long").alias("id"))
+    chosen = chosen.select(F.col("content").alias("chosen"), F.col("doc_id").alias("chosen_id")).distinct()
+    found = rows.join(chosen, (F.col("content") == F.col("chosen")) & F.col("id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    return found.dropDuplicates(["content", "id"]).select("row.*")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace ``lang`` by the predicted language; documents without a clear one go."""
-    rows = with_row_keys(docs)
-    model = language.fit_language_model(by_row(rows))
-    found = language.identify_language(by_row(rows), model).where(
-        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = language.fit_language_model(docs)
+    found = docs.select(F.struct("*").alias("row"), language.language_of("text", model).alias("found")).where(
+        (F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
     )
-    labelled = rows.join(found.select(F.col("doc_id").alias(ROW), "lang_pred"), ROW)
-    return labelled.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.select(F.col("row").withField("lang", F.col("found.lang_pred")).alias("row")).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    rows = with_row_keys(docs)
-    kept = quality.judge_quality(by_row(rows)).where("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    return quality.keep_good_documents(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each distinct text, the one with the largest id."""
-    rows = with_row_keys(docs)
-    largest_first = F.bitwise_not("doc_id")
-    return one_of_each(rows, exact_dedup.exact_duplicates(by_row(rows)), "keep_id", largest_first).select(*docs.columns)
+    kept = exact_dedup.exact_duplicates(docs).where("kept")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return keep_chosen(docs, digest, kept.withColumnRenamed("text_sha256", "content"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    rows = with_row_keys(docs)
-    return one_of_each(rows, simhash.near_duplicates(by_row(rows)), "component_id", F.col("doc_id")).select(*docs.columns)
+    kept = simhash.near_duplicates(docs, SHINGLE_WORDS, RADIUS).where("kept")
+    fingerprint = simhash.fingerprint_of("text", SHINGLE_WORDS)
+    return keep_chosen(docs, fingerprint, kept.withColumn("content", F.conv("fingerprint", 16, -10).cast("long")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place every document in training sequences."""
-    return packing.pack_documents(docs)
+    return jobs.pack_by_tokens(docs)
 
 
 STAGES = [
@@ -93,7 +80,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result to the shared folder."""
-    docs = with_row_keys(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
