@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 # Labelled documents that the model learns from, per language (an expected number, drawn by a hash
 # of id and text). It bounds the model's size; every word of these documents is learned.
-SAMPLE_DOCS = 500
+SAMPLE_DOCS = 250
 # Longest character n-gram tried for an unseen word; word edges count as characters.
 LONGEST_GRAM = 5
 # Words whose scores a task remembers between documents.
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 17
 UNDETERMINED = "und"
 
 _WORD = regex.compile(r"\p{L}+")
