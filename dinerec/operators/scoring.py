@@ -164,8 +164,3 @@ def best_of_blocks(
     return pairs.select("user_id", F.explode(F.slice(ordered, 1, k)).alias("_best")).select(
         "user_id", *(f"_best.{name}" for name in columns)
     )
-
-
-def exclude_seen(candidates: DataFrame, history: DataFrame) -> DataFrame:
-    """Candidate pairs that do not occur in ``history`` (user_id, business_id)."""
-    return candidates.join(history.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")

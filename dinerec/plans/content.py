@@ -32,7 +32,7 @@ from dinerec.functions.tags import STOP_TAGS
 from dinerec.functions.vectors import ZERO_TOLERANCE
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
-from dinerec.operators import indexing, profiles, ranking, ratings, scoring, tag_sets
+from dinerec.operators import indexing, opening, profiles, ranking, ratings, scoring, tag_sets
 from dinerec.operators.metrics import regression_metrics
 from dinerec.session import broadcast_if_small, materialize
 
@@ -235,6 +235,15 @@ def candidate_pairs(model: ContentModel, users: DataFrame) -> DataFrame:
     )
 
 
+def unseen_pairs(model: ContentModel, users: DataFrame) -> DataFrame:
+    """``candidate_pairs`` without the items a user has rated.
+
+    Rated items are left out inside the block rows, so no join carries every pair.
+    """
+    targets = target_profiles(model, users).select("user_id")
+    return scoring.candidate_pairs(targets, model.items.select("business_id"), ratings.user_history(model.ratings, targets))
+
+
 def user_history(model: ContentModel, users: DataFrame) -> DataFrame:
     """Items the requested users rated in content ratings, train and test together."""
     return ratings.user_history(model.ratings, ratings.target_users(users))
@@ -314,6 +323,34 @@ def recommend_all_users(model: ContentModel, k: int = ranking.TOP_K) -> DataFram
     )
 
 
+def recommend_open(model: ContentModel, requests: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each request's best unseen restaurants among those open at its time, and when they close.
+
+    ``requests`` has request_id, user_id, requested_at and k; ``businesses`` the columns is_open and
+    hours.  Closed restaurants are left out inside the block rows, before the best ``k`` are
+    cut, so every list is as long as the open restaurants allow.
+    """
+    asked = requests.where("k > 0 AND requested_at IS NOT NULL")
+    targets, items, history = _scoring_sides(model, asked)
+    openings = broadcast_if_small(opening.weekly_openings(businesses).join(broadcast_if_small(items.select("business_id")), "business_id", "left_semi"))
+    pairs = scoring.pair_with_blocks(targets.join(asked, "user_id"), items.join(openings, "business_id"), history)
+    is_open = lambda item: opening.minutes_until_closing(item["openings"], F.col("requested_at")).isNotNull()
+    # The ranking is per user; here each request stands for one.
+    request = F.struct("request_id", "user_id", "requested_at", "k")
+    pairs = pairs.withColumn("items", F.filter("items", is_open)).withColumn("user_id", request)
+    largest = asked.agg(F.max("k")).first()[0] or 1
+    best = scoring.best_of_blocks(pairs, scoring.cosine_predictions, largest, ranking.SCORE_DECIMALS)
+    top = ranking.top_k(ranking.rank_scores(best), F.col("user_id.k"))
+    return top.join(openings, "business_id").select(
+        "user_id.request_id",
+        "user_id.user_id",
+        "business_id",
+        "prediction",
+        F.col("rank").cast("int").alias("rank"),
+        opening.closing_time(F.col("openings"), F.col("user_id.requested_at")).alias("closes_at"),
+    )
+
+
 def recommend_by_tag_set(model: ContentModel, k: int = ranking.TOP_K) -> DataFrame:
     """``recommend_all_users`` with one score per user and distinct tag set."""
     users, items, history = _scoring_sides(model, model.users.select("user_id"))

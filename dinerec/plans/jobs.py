@@ -18,7 +18,7 @@ from dinerec.functions.ratings import FOLD_SEED, SPLIT_SEED, TRAIN_PERCENT
 from dinerec.operators import als, approx, diagnostics
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
-from dinerec.operators import indexing, metrics, profiles, ranking, ratings, scoring
+from dinerec.operators import indexing, metrics, phrases, places, profiles, ranking, ratings, scoring
 from dinerec.operators.liked_together import liked_items
 from dinerec.operators.liked_together import liked_together as count_liked_together
 from dinerec.plans import collaborative, content, hybrid, rankings
@@ -284,9 +284,7 @@ def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exclude_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate pairs whose restaurant the user has not rated."""
-    model = _scoring_model(spark, tables_dir)
-    requests = _requests(spark, tables_dir)
-    return scoring.exclude_seen(content.candidate_pairs(model, requests), content.user_history(model, requests))
+    return content.unseen_pairs(_scoring_model(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def cosine_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -618,6 +616,35 @@ def hybrid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/recommendations")
 
 
+# ---------------------------------------------------------------- places, hours and words
+
+
+def _businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_businesses(spark, tables.table_path(tables_dir, tables.BUSINESSES))
+
+
+def nearest_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 catalog restaurants closest to each one, for places that are full or closed."""
+    return places.nearest_places(cat.select_catalog(_businesses(spark, tables_dir)))
+
+
+def duplicate_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of businesses that are probably one place listed twice, which splits its reviews."""
+    return places.same_listings(_businesses(spark, tables_dir))
+
+
+def recommend_open_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's top k unseen restaurants that are open when it is made, and until when."""
+    model = _scoring_model(spark, tables_dir)
+    return content.recommend_open(model, _requests(spark, tables_dir), _businesses(spark, tables_dir))
+
+
+def typical_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten two-word phrases that each catalog restaurant's reviews use more than others'."""
+    reviews = tables.read_review_table(spark, tables.table_path(tables_dir, tables.REVIEWS))
+    return phrases.typical_phrases(reviews, _catalog(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- diagnostics
 
 

@@ -59,3 +59,12 @@ def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     pipelines.recommend_requests_stream(spark, source, model, f"{work}/out", f"{work}/checkpoint")
     model.release()
     return pipelines.read_answers(spark, f"{work}/out")
+
+
+def stream_trending_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much attention each restaurant draws lately; returns the scores after all input."""
+    work = new_work_dir(spark, "stream_trending_restaurants")
+    catalog = cat.select_catalog(_items(spark, tables_dir))
+    source = tables.table_path(tables_dir, tables.REVIEWS)
+    pipelines.trending_stream(spark, source, catalog, f"{work}/out", f"{work}/checkpoint")
+    return pipelines.read_trending(spark, f"{work}/out")

@@ -1,6 +1,6 @@
 """Structured Streaming versions of ingest, activity counts, profiles and serving.
 
-All four read a growing source in arrival order and keep their progress in a
+All of them read a growing source in arrival order and keep their progress in a
 checkpoint folder, so a stopped query resumes where it left off without
 losing or repeating input:
 
@@ -14,14 +14,16 @@ losing or repeating input:
   weight sums in Spark's aggregation state; a profile becomes visible once
   its user is active;
 * ``recommend_requests_stream``: each micro-batch of requests is answered
-  from a fixed content model.
+  from a fixed content model;
+* ``trending_stream``: a decaying score per restaurant, kept relative to a fixed
+  date so that late reviews simply add their share.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,6 +68,13 @@ def request_stream(spark: SparkSession, path: str, max_files: int = MAX_FILES_PE
 COUNTS_OUTPUT = ("user_id STRING, n_ratings BIGINT", ["user_id"], ["n_ratings"])
 SUMS_OUTPUT = ("user_id STRING, tag STRING, total DOUBLE", ["user_id", "tag"], ["total"])
 
+TRENDS_OUTPUT = ("business_id STRING, n_reviews BIGINT, weight DOUBLE, latest TIMESTAMP_NTZ", ["business_id"], ["n_reviews", "weight", "latest"])
+
+# A review counts half after this many days. Weights are kept as of the given date; doubles hold
+# them for some 80 years from then.
+HALF_LIFE_DAYS = 30
+WEIGHTS_AS_OF = "2010-01-01"
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -188,6 +197,46 @@ def read_user_profiles(
     )
 
 
+def _half_lives(date: Column) -> Column:
+    """Half-lives between ``WEIGHTS_AS_OF`` and ``date``, to the microsecond."""
+    micros = F.unix_micros(date.cast("timestamp")) - F.unix_micros(F.lit(WEIGHTS_AS_OF).cast("timestamp_ntz").cast("timestamp"))
+    return micros / (HALF_LIFE_DAYS * 86400e6)
+
+
+def trending_stream(spark: SparkSession, source: str, catalog: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Run the decaying attention score of every catalog restaurant over everything available.
+
+    Each review_id counts once, however late a repeated delivery comes: the state
+    holds every id seen.
+    """
+    ids = catalog.select("business_id").distinct()
+    reviews = review_stream(spark, source).where("date IS NOT NULL").join(ids, "business_id", "inner")
+    scores = (
+        reviews.select("review_id", "business_id", "date")
+        .dropDuplicates(["review_id"])
+        .groupBy("business_id")
+        .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(F.pow(F.lit(2.0), _half_lives(F.col("date")))).alias("weight"), F.max("date").alias("latest"))
+    )
+    with disk_backed_state(spark):
+        query = (
+            scores.writeStream.outputMode("update")
+            .foreachBatch(batch_writer(out_dir))
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    _run(query)
+    snapshot_if_due(spark, out_dir, *TRENDS_OUTPUT)
+
+
+def read_trending(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current scores as of the latest review: ``(business_id, n_reviews, score)``."""
+    current = read_latest(spark, out_dir, *TRENDS_OUTPUT)
+    latest = current.agg(F.max("latest").alias("now"))  # one row
+    score = F.col("weight") / F.pow(F.lit(2.0), _half_lives(F.col("now")))
+    return current.join(F.broadcast(latest)).select("business_id", "n_reviews", score.alias("score"))
+
+
 def recommend_requests_stream(
     spark: SparkSession, source: str, model: content.ContentModel, out_dir: str, checkpoint_dir: str
 ) -> None:
@@ -229,7 +278,9 @@ __all__ = [
     "ratings_per_user_stream",
     "read_answers",
     "read_ratings_per_user",
+    "read_trending",
     "read_user_profiles",
     "recommend_requests_stream",
+    "trending_stream",
     "user_profiles_stream",
 ]
