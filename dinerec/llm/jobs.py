@@ -89,7 +89,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_by_tokens(docs: DataFrame) -> DataFrame:
     """Every document's place in training sequences of ``CONTEXT_TOKENS`` tokens."""
-    size = byte_bpe.n_tokens_of("text", _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    size = packing.n_tokens_of("text", _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return packing.pack_documents(docs, capacity=CONTEXT_TOKENS, size=size)
 
 

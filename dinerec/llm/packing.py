@@ -7,13 +7,17 @@ document goes to the tightest bin that has room and no conflict.
 
 from __future__ import annotations
 
+import base64
 from bisect import bisect_left, insort
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinerec.llm.byte_bpe import SPLIT_PATTERN
 from dinerec.session import materialize
 
 # Tokens of a training sequence.
@@ -61,6 +65,30 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int) -> list[in
     return chosen
 
 
+@lru_cache(maxsize=1)
+def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+    """The vocabulary's encoding, shared by the tasks that run in one Python worker."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def n_tokens_of(text: str, rank_file: str) -> Column:
+    """Number of tokens of the column ``text``, 0 for null.
+
+    ``rank_file`` is the path of a vocabulary in tiktoken's format, read where the job is submitted.
+    """
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = _encoding(ranks).encode_ordinary
+        return pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
+
+    return count.asNondeterministic()(text)  # so that no plan evaluates it twice
+
+
 def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int = SEQUENCE_TOKENS, size: Column | None = None) -> DataFrame:
     """Pack whole documents into sequences of ``capacity`` tokens.
 

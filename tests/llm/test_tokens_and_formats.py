@@ -10,9 +10,10 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dinerec.llm import byte_bpe, chat, jobs, token_counts, warc
+from dinerec.llm import byte_bpe, chat, jobs, packing, token_counts, warc
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, WORDS, BYTES = (f"{FOLDER}/{name}" for name in ("byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"))
@@ -67,6 +68,15 @@ def test_stored_truncation_and_padding_are_ignored():
             assert found.ids == plain.encode(sample, add_special_tokens=False).ids
 
 
+def test_packed_sequences_hold_no_more_tokens_than_their_limit(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "source")
+    size = packing.n_tokens_of("text", f"{FOLDER}/byte_bpe_multi_50k.tiktoken")
+    packed = packing.pack_documents(docs, capacity=512, size=size)
+    assert packed.groupBy("bin_id").agg(F.sum("length").alias("n")).where("n > 512").isEmpty()
+    tokens = {r.doc_id: r.n_tokens for r in byte_bpe.encode_texts(docs, f"{FOLDER}/byte_bpe_multi_50k.tiktoken").collect()}
+    assert {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()} == tokens
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert byte_bpe.encode_texts(none, RANKS).count() == 0
