@@ -6,16 +6,19 @@ assistant turns' spans are matched to token spans by binary search.
 
 from __future__ import annotations
 
-import os
+import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer, processors
+
+from dinerec.llm.byte_bpe import SPLIT_PATTERN
 
 # The template: <|turn|>role<|text|>text<|end|> for each turn.
 TURN, TEXT, END = MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
@@ -64,25 +67,44 @@ def token_ranges(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with the template's markers as special tokens and untrimmed offsets."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()  # a definition may store both
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    return tokenizer
+def _encoding(rank_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The vocabulary with the template's markers as tokens of their own, and the bytes of each token."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+    # One id after the vocabulary stays free: models of these vocabularies end texts with it.
+    markers = {marker: max(ranks.values()) + 2 + i for i, marker in enumerate(MARKERS)}
+    sizes = np.zeros(max(markers.values()) + 1, np.int64)
+    for token, rank in [*ranks.items(), *markers.items()]:
+        sizes[rank] = len(token)
+    return tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=markers), sizes
+
+
+def encode_with_offsets(text: str, rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of ``text`` and the ``[start, end)`` characters of each token.
+
+    A token of a character's inner bytes covers the whole character.
+    """
+    encoding, sizes = _encoding(rank_file)
+    ids = encoding.encode_to_numpy(text, allowed_special="all")
+    ends = np.cumsum(sizes[ids])
+    data = np.frombuffer(text.encode(), np.uint8)
+    character = np.cumsum((data & 0xC0) != 0x80)  # of each byte, counted from 1
+    return ids, np.stack([character[ends - sizes[ids]] - 1, character[ends - 1]], axis=1) if len(ids) else np.empty((0, 2), np.int64)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """One list of integers per array."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays).astype(np.int32)))
 
 
 _FORMATTED = "conv_id long, n_turns long, formatted string, token_ids array<int>, token_starts array<int>, token_ends array<int>, loss_ranges array<struct<first:int,last:int>>"
 
 
-def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
+def format_conversations(conversations: DataFrame, rank_file: str) -> DataFrame:
     """Render, encode and mask every conversation.
 
-    Reads ``conv_id``, ``turn``, ``role`` and ``text``.  ``tokenizer_file`` is the path
-    of a byte-level tokenizer definition in JSON, read where the job is submitted.
+    Reads ``conv_id``, ``turn``, ``role`` and ``text``.  ``rank_file`` is the path of a
+    byte-level vocabulary in tiktoken's format, read where the job is submitted.
     Returns one row per ``conv_id``: ``n_turns``, the ``formatted`` string, its
     ``token_ids`` with their character offsets, and ``loss_ranges``, the token
     ranges of the assistant's texts.  Markers are tokens of their own, so a range
@@ -90,55 +112,51 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataF
 
     * Turns go by ``turn``, null first; equal turns by role, then text.  Repeated rows stay.
     * Null roles and texts count as empty; an empty assistant text has no range.
-    * Rows with a null ``conv_id`` form one conversation.
+    * Nothing tells which rows with a null ``conv_id`` belong together: each is a conversation of one turn.
     * An empty table gives an empty result; further columns are ignored.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
         for batch in batches:
-            rows = []
-            for conversation in batch.to_pylist():
-                formatted, spans = render([(turn["role"], turn["text"]) for turn in conversation["turns"]])
-                encoded = tokenizer.encode(formatted, add_special_tokens=False)
-                offsets = np.array(encoded.offsets, np.int64).reshape(-1, 2)
-                ranges = token_ranges(offsets, spans).tolist()
-                rows.append(
-                    {
-                        "conv_id": conversation["conv_id"],
-                        "n_turns": len(conversation["turns"]),
-                        "formatted": formatted,
-                        "token_ids": encoded.ids,
-                        "token_starts": offsets[:, 0],
-                        "token_ends": offsets[:, 1],
-                        "loss_ranges": [{"first": first, "last": last} for first, last in ranges],
-                    }
-                )
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    span = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-    ints = pa.list_(pa.int32())
-    schema = pa.schema(
-        [
-            ("conv_id", pa.int64()),
-            ("n_turns", pa.int64()),
-            ("formatted", pa.string()),
-            ("token_ids", ints),
-            ("token_starts", ints),
-            ("token_ends", ints),
-            ("loss_ranges", span),
-        ]
-    )
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (
-        conversations.groupBy(F.col("conv_id").cast("long"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .mapInArrow(encode, _FORMATTED)
-    )
+            if not batch.num_rows:
+                continue
+            texts, ids, offsets, ranges = [], [], [], []
+            for turns in batch.column("turns").to_pylist():
+                formatted, spans = render([(turn["role"], turn["text"]) for turn in turns])
+                tokens, characters = encode_with_offsets(formatted, ranks)
+                texts.append(formatted)
+                ids.append(tokens)
+                offsets.append(characters)
+                ranges.append(token_ranges(characters, spans))
+            first, last = (_lists([r[:, side] for r in ranges]) for side in (0, 1))
+            columns = {
+                "conv_id": batch.column("conv_id"),
+                "n_turns": pc.list_value_length(batch.column("turns")).cast(pa.int64()),
+                "formatted": pa.array(texts, pa.string()),
+                "token_ids": _lists(ids),
+                "token_starts": _lists([o[:, 0] for o in offsets]),
+                "token_ends": _lists([o[:, 1] for o in offsets]),
+                "loss_ranges": pa.ListArray.from_arrays(
+                    first.offsets, pa.StructArray.from_arrays([first.values, last.values], ["first", "last"])
+                ),
+            }
+            yield pa.record_batch(columns)
 
-
-def learned_text(formatted: str, starts: np.ndarray, ends: np.ndarray, ranges: list[dict[str, int]]) -> str:
-    """The text that a formatted conversation's masked tokens cover, unescaped."""
-    return "".join(unescape(formatted[starts[r["first"]] : ends[r["last"] - 1]]) for r in ranges)
+    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = conversations.select(F.col("conv_id").cast("long"), turn.alias("turn"))
+    grouped = rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    single = rows.where("conv_id IS NULL").select("conv_id", F.array("turn").alias("turns"))
+    return grouped.union(single).mapInArrow(encode, _FORMATTED)
+
+
+def learned_texts(formatted: pa.RecordBatch) -> list[str]:
+    """The text that the masked tokens of each formatted conversation cover, unescaped."""
+    starts, ends, ranges = (formatted.column(name) for name in ("token_starts", "token_ends", "loss_ranges"))
+    character_starts, character_ends = (column.values.to_numpy() for column in (starts, ends))
+    found = []
+    for text, base, spans in zip(formatted.column("formatted").to_pylist(), starts.offsets.to_pylist(), ranges.to_pylist(), strict=False):
+        pieces = ((character_starts[base + r["first"]], character_ends[base + r["last"] - 1]) for r in spans)
+        found.append("".join(unescape(text[start:end]) for start, end in pieces))
+    return found

@@ -39,23 +39,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(_table(spark, tables_dir, "documents"))
 
 
-def conversation_digests(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
+def conversation_digests(conversations: DataFrame, rank_file: str) -> DataFrame:
     """Digests of formatted conversations, read back from the formatted output alone."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                turns = chat.read_turns(row["formatted"])
-                learned = chat.learned_text(row["formatted"], row["token_starts"], row["token_ends"], row["loss_ranges"])
+            texts = batch.column("formatted").to_pylist()
+            for conversation, formatted, learned in zip(batch.column("conv_id").to_pylist(), texts, chat.learned_texts(batch), strict=True):
+                turns = chat.read_turns(formatted)
                 rows.append(
                     {
-                        "conv_id": row["conv_id"],
+                        "conv_id": conversation,
                         "n_turns": len(turns),
                         "turns_sha256": hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
                         "loss_chars": len(learned),
                         "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(),
-                        "formatted_chars": len(row["formatted"]),
+                        "formatted_chars": len(formatted),
                     }
                 )
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -70,7 +70,7 @@ def conversation_digests(conversations: DataFrame, tokenizer_file: str) -> DataF
             ("formatted_chars", pa.int64()),
         ]
     )
-    return chat.format_conversations(conversations, tokenizer_file).mapInArrow(
+    return chat.format_conversations(conversations, rank_file).mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )
 

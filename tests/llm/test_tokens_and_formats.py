@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, processors
 
 from dinerec.llm import byte_bpe, chat, jobs, packing, token_counts, warc
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-RANKS, WORDS, BYTES = (f"{FOLDER}/{name}" for name in ("byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.json"))
+RANKS, WORDS, BYTES, SAME_BYTES = (
+    f"{FOLDER}/{name}" for name in ("byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "byte_bpe_50k.json")
+)
 
 
 def odd_texts(count: int) -> list[str | None]:
@@ -56,16 +58,42 @@ def test_token_counts_equal_the_library(spark, share, monkeypatch):
 
 def test_stored_truncation_and_padding_are_ignored():
     text = "a long text of many words " * 9
-    for module, path in ((chat, BYTES), (token_counts, WORDS)):
-        plain = Tokenizer.from_file(path)
-        plain.no_truncation()
-        plain.no_padding()
-        cut = Tokenizer.from_file(path)
-        cut.enable_truncation(4)
-        cut.enable_padding(length=99)
-        for sample in (text, "short"):
-            found = module._tokenizer(cut.to_str()).encode(sample, add_special_tokens=False)
-            assert found.ids == plain.encode(sample, add_special_tokens=False).ids
+    plain = Tokenizer.from_file(WORDS)
+    plain.no_truncation()
+    plain.no_padding()
+    cut = Tokenizer.from_file(WORDS)
+    cut.enable_truncation(4)
+    cut.enable_padding(length=99)
+    for sample in (text, "short"):
+        found = token_counts._tokenizer(cut.to_str()).encode(sample, add_special_tokens=False)
+        assert found.ids == plain.encode(sample, add_special_tokens=False).ids
+
+
+def test_chat_tokens_and_offsets_equal_the_tokenizers_library(spark, small_dir):
+    with open(BYTES, "rb") as file:
+        ranks = file.read()
+    library = Tokenizer.from_file(SAME_BYTES)
+    library.no_truncation()
+    library.no_padding()
+    library.add_special_tokens([AddedToken(marker, normalized=False) for marker in chat.MARKERS])
+    library.post_processor = processors.ByteLevel(trim_offsets=False)
+    texts = [t or "" for t in odd_texts(400)] + [r.text or "" for r in spark.read.parquet(f"{small_dir}/conversations.parquet").limit(200).collect()]
+    for text in texts:
+        formatted, _ = chat.render([("user", text.replace("<|endoftext|>", "")), ("assistant", "é" + text.replace("<|endoftext|>", ""))])
+        ids, offsets = chat.encode_with_offsets(formatted, ranks)
+        expected = library.encode(formatted, add_special_tokens=False)
+        assert (ids.tolist(), [tuple(o) for o in offsets.tolist()]) == (expected.ids, expected.offsets)
+
+
+def test_a_very_long_conversation_and_rows_without_id(spark):
+    # Made-up texts: one without any break, one of many short turns.
+    rows = [(1, 0, "user", "ab" * 400_000), (1, 1, "assistant", " é" * 300_000), *((None, 0, "assistant", f"text {i}") for i in range(40))]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = jobs.conversation_digests(table, BYTES).collect()
+    assert sorted(r.loss_chars for r in found if r.conv_id is None) == sorted(len(f"text {i}") for i in range(40))
+    assert [(r.n_turns, r.loss_chars, r.loss_sha256) for r in found if r.conv_id == 1] == [
+        (2, 600_000, hashlib.sha256((" é" * 300_000).encode()).hexdigest())
+    ]
 
 
 def test_packed_sequences_hold_no_more_tokens_than_their_limit(spark, small_dir):
