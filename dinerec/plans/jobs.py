@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerec.functions.ratings import FOLD_SEED, SPLIT_SEED, TRAIN_PERCENT
-from dinerec.operators import als, approx, diagnostics
+from dinerec.operators import als, answers, approx, diagnostics
 from dinerec.operators import catalog as cat
 from dinerec.operators import features as feat
 from dinerec.operators import indexing, metrics, phrases, places, profiles, ranking, ratings, scoring
@@ -639,6 +639,16 @@ def recommend_open_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     return content.recommend_open(model, _requests(spark, tables_dir), _businesses(spark, tables_dir))
 
 
+def answer_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's k unseen restaurants: the content model's best, then popular ones, also for unknown users."""
+    model = _scoring_model(spark, tables_dir)
+    requests = _requests(spark, tables_dir)
+    longest = requests.agg(F.max("k")).first()[0] or 0
+    k = max(1, min(longest, model.catalog.count()))
+    ranked = content.ranked_recommendations(model, requests, k)
+    return answers.answer_requests(requests, ranked, _catalog_ratings(spark, tables_dir))
+
+
 def typical_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten two-word phrases that each catalog restaurant's reviews use more than others'."""
     reviews = tables.read_review_table(spark, tables.table_path(tables_dir, tables.REVIEWS))
