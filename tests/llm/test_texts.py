@@ -125,6 +125,28 @@ def test_standard_headers_name_their_own_license(spark):
         ("BSD-3-Clause", terms + names + disclaimer),
         ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"),
         ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        (
+            "ISC",
+            "Copyright (c) 2020, Example\n\nPermission to use, copy, modify, and distribute this software for any\npurpose with or without"
+            " fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        ),
+        ("Unlicense", "// This is free and unencumbered software released into the public domain.\n//\n// More."),
+        ("BSL-1.0", "//          Distributed under the Boost Software License, Version 1.0.\n//    (See accompanying file LICENSE_1_0.txt)"),
+        (
+            "Zlib",
+            "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and"
+            " redistribute it\nfreely, subject to the following restrictions:\n\n1. The origin of this software must not be misrepresented",
+        ),
+        (
+            "EPL-2.0",
+            " * This program and the accompanying materials are made\n * available under the terms of the Eclipse Public License 2.0\n"
+            " * which is available at https://www.eclipse.org/legal/epl-2.0/",
+        ),
+        (
+            "EPL-1.0",
+            " * All rights reserved. This program and the accompanying materials\n * are made available under the terms of the Eclipse Public"
+            " License v1.0\n * which accompanies this distribution, and is available at\n * http://www.eclipse.org/legal/epl-v10.html",
+        ),
     ]
     templates = spark.createDataFrame(licenses.TEMPLATES, "license string, notice string")
     found = licenses.find_licenses(frame(spark, [text for _, text in headers]), templates).collect()
