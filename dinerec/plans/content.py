@@ -14,8 +14,8 @@ Model, step by step:
 * item vectors: ``tf(i, t) * idf(t)`` for items that still have a rating;
 * profiles: sum of ``polarity * tf`` over each user's training rows;
 * prediction: ``3 + 2 * cos(item vector, profile)``;
-* top k: items in blocks, scored, sorted and cut per user and block before
-  the final ranking.
+* top k: one score per user and distinct tag set, from products of small
+  matrices, cut per user and block before the final ranking.
 """
 
 from __future__ import annotations
@@ -268,10 +268,10 @@ def score_candidates(model: ContentModel, users: DataFrame) -> DataFrame:
 
 
 def top_recommendations(model: ContentModel, users: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
-    """Each user's ``k`` best unseen items: the best of each item block, ranked together."""
-    pairs = scoring.pair_with_blocks(*_scoring_sides(model, users))
-    best = scoring.best_of_blocks(pairs, scoring.cosine_predictions, k, ranking.SCORE_DECIMALS)
-    return ranking.top_k(ranking.rank_scores(best), k)
+    """Each user's ``k`` best unseen items, with one score per user and distinct tag set."""
+    targets, items, history = _scoring_sides(model, users)
+    parts = tag_sets.assign_parts(items, tag_sets.distinct_vectors(items))
+    return tag_sets.best_of_parts(targets, parts, k, history)
 
 
 def ranked_recommendations(model: ContentModel, users: DataFrame, k: int | None = ranking.TOP_K) -> DataFrame:
@@ -352,12 +352,8 @@ def recommend_open(model: ContentModel, requests: DataFrame, businesses: DataFra
 
 
 def recommend_by_tag_set(model: ContentModel, k: int = ranking.TOP_K) -> DataFrame:
-    """``recommend_all_users`` with one score per user and distinct tag set."""
-    users, items, history = _scoring_sides(model, model.users.select("user_id"))
-    parts = tag_sets.assign_parts(items, tag_sets.distinct_vectors(items))
-    return tag_sets.best_of_parts(users, parts, scoring.cosine_predictions, k, history).select(
-        "user_id", "business_id", "prediction", F.col("rank").cast("int").alias("rank")
-    )
+    """``recommend_all_users``, whose scores are made once per user and distinct tag set."""
+    return recommend_all_users(model, k)
 
 
 def similar_items(model: ContentModel, k: int = ranking.TOP_K) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Physical plans: no Python in the hot path, filters at the scan, no global windows."""
+"""Physical plans: no Python in the hot path besides matrix products of whole blocks, filters at the scan, no global windows."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ def test_recommendation_plan_runs_in_the_jvm(spark, medium_dir):
     text = plan_text(jobs.recommend_content(spark, medium_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text
+    # The matrix products over blocks of users and tag sets are the only step in Python.
+    assert text.count("FlatMapCoGroupsInPandas") == text.count("FlatMapCoGroupsInPandas [_block") > 0
 
 
 def test_catalog_filters_reach_the_scan(spark, medium_dir):
