@@ -49,14 +49,15 @@ def _cell(side_km: float) -> list[Column]:
 def close_pairs(places: DataFrame, others: DataFrame, side_km: float) -> DataFrame:
     """``(place, other)`` structs of all pairs at most ``side_km`` apart, and some further ones.
 
-    A place itself is not among its others.
+    A place itself is not among its others.  Every place is repeated for 27 cubes, which
+    a size estimate does not foresee, so the sides are merged and never broadcast.
     """
     around = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
     asked = places.select(F.struct("*").alias("place"), *_cell(side_km))
     for axis in "xyz":
         asked = asked.withColumn("step", around).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
     held = others.select(F.struct("*").alias("other"), *_cell(side_km))
-    return asked.join(held, ["x", "y", "z"]).where("place.business_id != other.business_id").select("place", "other")
+    return asked.hint("merge").join(held, ["x", "y", "z"]).where("place.business_id != other.business_id").select("place", "other")
 
 
 def nearest_places(places: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

@@ -36,3 +36,9 @@ def test_ranking_window_is_partitioned_by_user(spark, medium_dir):
     assert ranking and all("windowspecdefinition(user_id#" in line for line in ranking)
     # A per-user limit runs before any shuffle of the ranked rows.
     assert "WindowGroupLimit [user_id#" in text
+
+
+def test_close_places_are_never_broadcast(spark, medium_dir):
+    text = plan_text(jobs.duplicate_businesses(spark, medium_dir))
+    assert "SortMergeJoin [x#" in text
+    assert "BroadcastExchange" not in text
