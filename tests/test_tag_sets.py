@@ -42,3 +42,22 @@ def test_best_of_parts_equals_scoring_every_item(spark, monkeypatch, blocks):
                 scores.append((-round(3 + 2 * dot / norm(vector) / norm(profile), 6), item))
         expected |= {(user, rank): (item, -key) for rank, (key, item) in enumerate(sorted(scores)[:12], 1)}
     assert found == expected
+
+
+def test_lists_are_full_when_most_places_are_closed(spark):
+    # Made up for the test: only the last ten of 200 places are open, and they score lowest.
+    hours = lambda n: [(600, 1500) if n >= 190 else None] + [None] * 6
+    places = spark.createDataFrame(
+        [(f"i{n:03d}", [("a", 1.0), ("b", n / 50)], hours(n)) for n in range(200)],
+        "business_id string, entries array<struct<tag string, weight double>>, openings array<struct<opens int, closes int>>",
+    )
+    items = places.select("business_id", "entries", entries_norm("entries").alias("item_norm"))
+    users = spark.createDataFrame(
+        [("at the start", {"a": 1.0}, 1.0, 600), ("after midnight", {"a": 1.0}, 1.0, 1499), ("at the end", {"a": 1.0}, 1.0, 1500)],
+        "user_id string, profile map<string,double>, profile_norm double, moment int",
+    )
+    parts = tag_sets.assign_parts(items, tag_sets.distinct_vectors(items))
+    found = tag_sets.best_of_parts(users, parts, 3, openings=places.select("business_id", "openings")).collect()
+    best = {(rank, f"i{189 + rank}") for rank in (1, 2, 3)}
+    for user, expected in {"at the start": best, "after midnight": best, "at the end": set()}.items():
+        assert {(row["rank"], row.business_id) for row in found if row.user_id == user} == expected
