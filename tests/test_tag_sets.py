@@ -61,3 +61,19 @@ def test_lists_are_full_when_most_places_are_closed(spark):
     best = {(rank, f"i{189 + rank}") for rank in (1, 2, 3)}
     for user, expected in {"at the start": best, "after midnight": best, "at the end": set()}.items():
         assert {(row["rank"], row.business_id) for row in found if row.user_id == user} == expected
+
+
+def test_all_scores_are_made_once_per_tag_set(spark):
+    # Made up for the test: 30 items with three different vectors, one user who has seen two of them.
+    vectors = [[("a", 1.0)], [("a", 3.0), ("b", 4.0)], [("c", 2.0)]]
+    items = spark.createDataFrame(
+        [(f"i{n:02d}", vectors[n % 3]) for n in range(30)], "business_id string, entries array<struct<tag string, weight double>>"
+    ).withColumn("item_norm", entries_norm("entries"))
+    users = spark.createDataFrame([("u1", {"a": 1.0}, 1.0), ("u2", {"b": -1.0}, 1.0)], "user_id string, profile map<string,double>, profile_norm double")
+    parts = tag_sets.assign_parts(items, tag_sets.distinct_vectors(items))
+    assert parts.select("part_id").distinct().count() == 3
+    seen = spark.createDataFrame([("u1", "i00"), ("u1", "i04")], "user_id string, business_id string")
+    found = {(row.user_id, row.business_id): row.cos for row in tag_sets.score_all(users, parts, seen).collect()}
+    cosines = {"u1": (1.0, 0.6, 0.0), "u2": (0.0, -0.8, 0.0)}
+    expected = {(user, f"i{n:02d}"): cosines[user][n % 3] for user in cosines for n in range(30)}
+    assert found == {pair: pytest.approx(cos) for pair, cos in expected.items() if pair not in {("u1", "i00"), ("u1", "i04")}}
