@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dinerec.functions.vectors import entries_norm, pack_entries, snap_zero, sparse_dot
 from dinerec.session import broadcast_if_small
@@ -24,6 +25,8 @@ from dinerec.session import broadcast_if_small
 # Expected items of one block, and users that meet a block in one task.
 BLOCK_ITEMS = 1024
 BLOCK_USERS = 4096
+# Expected pairs that one task lists.
+TASK_PAIRS = 1 << 22
 
 
 def pack_item_vectors(vectors: DataFrame) -> DataFrame:
@@ -83,7 +86,11 @@ def rescale_scores(cosines: DataFrame) -> DataFrame:
 
 
 def pair_with_blocks(
-    users: DataFrame, items: DataFrame, history: DataFrame | None = None, seen_column: str = "business_id"
+    users: DataFrame,
+    items: DataFrame,
+    history: DataFrame | None = None,
+    seen_column: str = "business_id",
+    block_by_block: bool = False,
 ) -> DataFrame:
     """Every user row with every block of items: the columns of ``users``, ``items`` and ``seen``.
 
@@ -92,10 +99,13 @@ def pair_with_blocks(
     (user_id, business_id) has for the user, so no array grows with the catalog;
     ``seen_column`` names another column of ``history`` to hold instead.
     Users and blocks meet on the block and a hash of the user, so neither a large
-    catalog nor many users pile up under one key.
+    catalog nor many users pile up under one key.  With ``block_by_block`` a task goes
+    through one block after the other, so written pairs repeat few ids at a time and
+    take a fraction of the space.
     """
-    blocks = -(-items.count() // BLOCK_ITEMS) or 1
-    buckets = -(-users.count() // BLOCK_USERS) or 1
+    n_items, n_users = items.count(), users.count()
+    blocks = -(-n_items // BLOCK_ITEMS) or 1
+    buckets = -(-n_users // BLOCK_USERS) or 1
     block = F.pmod(F.xxhash64("business_id"), F.lit(blocks)).alias("_block")
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     packed = (
@@ -104,23 +114,28 @@ def pair_with_blocks(
         .withColumn("_bucket", numbers(buckets))
     )
     keyed = users.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))).withColumn("_block", numbers(blocks))
-    nothing = F.array().cast("array<string>")
+    nothing = F.array().cast(T.ArrayType((items if history is None else history).schema[seen_column].dataType))
     if history is None:
         keyed = keyed.withColumn("seen", nothing)
     else:
         seen = history.groupBy("user_id", block).agg(F.collect_set(seen_column).alias("seen"))
         keyed = keyed.join(seen, ["user_id", "_block"], "left").withColumn("seen", F.coalesce("seen", nothing))
+    if block_by_block:
+        tasks = max(users.sparkSession.sparkContext.defaultParallelism, n_items * n_users // TASK_PAIRS)
+        keyed = keyed.repartition(tasks, "_block", "_bucket")
+        packed = packed.repartition(tasks, "_block", "_bucket").hint("merge")
     return keyed.join(packed, ["_block", "_bucket"]).drop("_block", "_bucket")
 
 
 def unseen_items() -> Column:
     """The items of a block row that its user has not rated."""
-    return F.filter("items", lambda item: ~F.array_contains(F.col("seen"), item["business_id"]))
+    unseen = F.filter("items", lambda item: ~F.array_contains(F.col("seen"), item["business_id"]))
+    return F.when(F.size("seen") == 0, F.col("items")).otherwise(unseen)
 
 
 def candidate_pairs(users: DataFrame, items: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every (user row, item row) combination that ``history`` does not hold."""
-    rows = pair_with_blocks(users, items, history).select(*users.columns, F.explode(unseen_items()).alias("_item"))
+    rows = pair_with_blocks(users, items, history, block_by_block=True).select(*users.columns, F.explode(unseen_items()).alias("_item"))
     return rows.select(*users.columns, "_item.*")
 
 

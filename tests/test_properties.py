@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dinerec.operators import approx, catalog, ranking, ratings
+from dinerec.operators import approx, catalog, ranking, ratings, scoring
 from dinerec.plans import content, jobs
 from dinerec.sources import tables
 
@@ -179,3 +179,14 @@ def test_candidate_blocks_form_every_unseen_pair_once(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK_USERS", 2)
     unseen = [r for r in expected if r[:2] not in {("u1", "b3"), ("u4", "b9")}]
     assert sorted(tuple(r) for r in scoring.candidate_pairs(users, items, history).collect()) == unseen
+
+
+def test_pairs_are_listed_one_block_after_the_other(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_ITEMS", 8)
+    users = spark.createDataFrame([(f"u{n}",) for n in range(30)], "user_id string")
+    items = spark.createDataFrame([(f"b{n}",) for n in range(80)], "business_id string")
+    block = F.pmod(F.xxhash64("business_id"), F.lit(10))
+    pairs = scoring.candidate_pairs(users, items).select(F.spark_partition_id().alias("task"), block.alias("block"))
+    listed = [tuple(row) for row in pairs.collect()]
+    assert len(listed) == 30 * 80
+    assert sum(a != b for a, b in zip(listed, listed[1:])) == len(set(listed)) - 1
